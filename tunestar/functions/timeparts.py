@@ -7,12 +7,15 @@ depend on the session time zone.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+# Written as text: a Python datetime literal would pass through the session time zone.
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _epoch() -> Column:
+    return F.lit(_EPOCH).cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,9 +26,9 @@ def epoch_to_timestamp(c: Column | str, unit: str = "s") -> Column:
     """1970-01-01 00:00:00 plus ``c`` seconds (or milliseconds) as TIMESTAMP_NTZ."""
     c = _col(c)
     if unit == "s":
-        return F.timestamp_add("SECOND", c.cast("long"), _EPOCH)
+        return F.timestamp_add("SECOND", c.cast("long"), _epoch())
     if unit == "ms":
-        return F.timestamp_add("MILLISECOND", c.cast("long"), _EPOCH)
+        return F.timestamp_add("MILLISECOND", c.cast("long"), _epoch())
     raise ValueError(f"unit must be 's' or 'ms', not {unit!r}")
 
 

@@ -9,7 +9,7 @@ so a listener with a large share of all events is still spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -29,7 +29,9 @@ from tunestar.operators.relational import PLAY_PAGE, filter_plays
 from tunestar.operators.sequences import day_chunk, neighbour_values, running_max
 from tunestar.sources import tables
 
-IS_PLAY = F.col("page") == F.lit(PLAY_PAGE)
+
+def _is_play() -> Column:
+    return F.col("page") == F.lit(PLAY_PAGE)
 
 
 # ---------------------------------------------------------------- traffic
@@ -51,7 +53,7 @@ def listener_platforms(events: DataFrame) -> DataFrame:
         .groupBy("platform")
         .agg(
             F.count_distinct("userId").alias("listeners"),
-            F.count_if(IS_PLAY).alias("plays"),
+            F.count_if(_is_play()).alias("plays"),
             F.count("*").alias("events"),
             F.count_if(F.col("status") == 404).alias("errors"),
         )
@@ -210,8 +212,8 @@ def session_summary(events: DataFrame) -> DataFrame:
             F.min("ts").alias("_lo"),
             F.max("ts").alias("_hi"),
             F.count("*").alias("events"),
-            F.count_if(IS_PLAY).alias("plays"),
-            F.coalesce(F.sum(F.when(IS_PLAY, F.col("length").cast("double"))), F.lit(0.0)).alias("listening_seconds"),
+            F.count_if(_is_play()).alias("plays"),
+            F.coalesce(F.sum(F.when(_is_play(), F.col("length").cast("double"))), F.lit(0.0)).alias("listening_seconds"),
             F.count_distinct("song").alias("distinct_songs"),
         )
         .select(
@@ -258,7 +260,7 @@ def sessionize_by_gap(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .agg(
             F.max("ts").alias("_end"),
             F.count("*").alias("events"),
-            F.count_if(IS_PLAY).alias("plays"),
+            F.count_if(_is_play()).alias("plays"),
             F.count_distinct("sessionId").alias("app_sessions"),
         )
         .select(
@@ -384,7 +386,7 @@ def churned_listeners(events: DataFrame) -> DataFrame:
         known.join(churn, "userId")
         .groupBy("userId")
         .agg(
-            F.count_if(IS_PLAY & (F.col("ts") < F.col("churn_ts"))).alias("plays_before"),
+            F.count_if(_is_play() & (F.col("ts") < F.col("churn_ts"))).alias("plays_before"),
             F.count_distinct(F.when(F.col("ts") <= F.col("churn_ts"), epoch_to_date("ts"))).alias("active_days"),
         )
     )
