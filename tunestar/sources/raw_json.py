@@ -26,10 +26,6 @@ REASON = "_reason"
 _PARSE_DECIMAL = "decimal(38,18)"
 
 
-def _raw(obj: Column, key: str) -> Column:
-    return F.try_variant_get(obj, f"$['{key}']", "string")
-
-
 def _typed(raw: Column, type_name: str) -> Column:
     """Convert a raw numeric text; null when it is null or ''."""
     num = F.when(raw.isNotNull() & (raw != ""), raw.try_cast(_PARSE_DECIMAL))
@@ -42,39 +38,64 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
     """Parse JSON text into the columns of ``spec`` plus a reject reason.
 
     Returns ``keep`` columns, the typed columns of ``spec`` and ``_reason``
-    (null for a loaded row).
+    (null for a loaded row).  The work is split into successive projections
+    (parse, pick keys, convert, judge) so every expensive expression is
+    evaluated once per row; all of them still run in one generated stage.
     """
+    keep_cols = [F.col(k) for k in keep]
     text = F.col(text_col)
     # Wrapping in [ ] makes the parser see the whole text, so trailing
     # content after the first value makes the document invalid.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    is_object = text.rlike(r"^\s*\{") & obj.isNotNull() & single
-
+    parsed = df.select(
+        *keep_cols,
+        text.alias("_text"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"),
+    )
+    docs = parsed.select(
+        *keep_cols,
+        (F.col("_text").isNull() | F.col("_text").rlike(r"^\s*$")).alias("_blank"),
+        (
+            F.col("_text").rlike(r"^\s*\{")
+            & F.col("_doc").isNotNull()
+            & F.try_variant_get("_doc", "$[1]", "variant").isNull()
+        ).alias("_object"),
+        F.try_variant_get("_doc", "$[0]", "variant").alias("_obj"),
+    )
+    raws = docs.select(
+        *keep_cols,
+        "_blank",
+        "_object",
+        *[F.try_variant_get("_obj", f"$['{c.name}']", "string").alias(f"_r_{c.name}") for c in spec.columns],
+    )
     typed_cols: list[Column] = []
     bad_number: Column = F.lit(False)
     too_long: Column = F.lit(False)
     for c in spec.columns:
-        raw = _raw(obj, c.name)
+        raw = F.col(f"_r_{c.name}")
         if c.type == "string":
             typed_cols.append(raw.alias(c.name))
             if c.width is not None:
                 too_long = too_long | F.coalesce(byte_length(raw) > c.width, F.lit(False))
         else:
-            value = _typed(raw, c.type)
-            typed_cols.append(value.alias(c.name))
-            bad_number = bad_number | (raw.isNotNull() & (raw != "") & value.isNull())
-
+            typed_cols.append(_typed(raw, c.type).alias(c.name))
+    converted = raws.select(*keep_cols, "_blank", "_object", *typed_cols, *[f"_r_{c.name}" for c in spec.columns])
+    for c in spec.columns:
+        if c.type != "string":
+            raw = F.col(f"_r_{c.name}")
+            bad_number = bad_number | (raw.isNotNull() & (raw != "") & F.col(c.name).isNull())
     reason = (
-        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("blank"))
-        .when(~is_object, F.lit("not_json"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(~F.col("_object"), F.lit("not_json"))
         .when(bad_number, F.lit("bad_number"))
         .when(too_long, F.lit("too_long"))
     )
-    # Columns are read from the variant only for parsed objects.
-    typed_cols = [F.when(reason.isNull(), c).alias(n) for c, n in zip(typed_cols, spec.names)]
-    return df.select(*[F.col(k) for k in keep], *typed_cols, reason.alias(REASON))
+    judged = converted.select(*keep_cols, *[F.col(n) for n in spec.names], reason.alias(REASON))
+    # Rejected rows carry no typed values.
+    return judged.select(
+        *keep_cols,
+        *[F.when(F.col(REASON).isNull(), F.col(n)).alias(n) for n in spec.names],
+        REASON,
+    )
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
