@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows
-from tunestar.plans import activity, analytics, catalog, quality, star
+from tunestar.plans import activity, analytics, catalog, quality, similarity, star
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tunestar" / "plans" / "sql"
 
@@ -53,6 +53,8 @@ JOBS = {
     "unmatched_plays": catalog.unmatched_plays_job,
     "catalog_artist_conflicts": catalog.catalog_artist_conflicts_job,
     "catalog_title_homonyms": catalog.catalog_title_homonyms_job,
+    "artist_colisteners": similarity.artist_colisteners_job,
+    "session_song_pairs": similarity.session_song_pairs_job,
 }
 
 
