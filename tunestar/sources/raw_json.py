@@ -90,12 +90,11 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
         .when(too_long, F.lit("too_long"))
     )
     judged = converted.select(*keep_cols, *[F.col(n) for n in spec.names], reason.alias(REASON))
-    # Rejected rows carry no typed values.
-    return judged.select(
-        *keep_cols,
-        *[F.when(F.col(REASON).isNull(), F.col(n)).alias(n) for n in spec.names],
-        REASON,
-    )
+    # Rejected rows carry no typed values.  The row is passed through a
+    # one-element inline: a later filter on the reason stops here instead
+    # of being pushed into the parse, where it would be evaluated again.
+    final = [*keep_cols, *[F.when(F.col(REASON).isNull(), F.col(n)).alias(n) for n in spec.names], F.col(REASON)]
+    return judged.select(F.inline(F.array(F.struct(*final))))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
