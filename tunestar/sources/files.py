@@ -3,8 +3,9 @@
 A raw log location is either a Parquet table with (path, line_no, line) or
 a folder of JSON-lines files; a raw catalog location is either a Parquet
 table with (path, body) or a folder of one-object JSON files.  Folders are
-read recursively, each file whole, so pretty-printed catalog files stay in
-one piece and log lines keep exact line numbers.
+read recursively, each file whole (empty files included), so
+pretty-printed catalog files stay in one piece, empty files are reported,
+and log lines keep exact line numbers.
 """
 
 from __future__ import annotations
@@ -18,12 +19,23 @@ def _is_table(location: str) -> bool:
 
 
 def _whole_files(spark: SparkSession, location: str) -> DataFrame:
-    return (
-        spark.read.option("wholetext", "true")
+    """One row per file with its text decoded as UTF-8, empty files included.
+
+    File scans skip zero-length files, so the file index's listing (which
+    the driver holds for any file scan) adds them back with an empty body.
+    """
+    scanned = (
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .text(location)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+        .load(location)
+        .select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("body"))
+    )
+    listed = spark.createDataFrame([(p,) for p in scanned.inputFiles()], "path string").select(
+        # The listing writes an empty authority ("file:///x") where scanned rows write "file:/x".
+        F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/").alias("path")
     )
+    empty = listed.join(scanned.select("path"), "path", "left_anti").select("path", F.lit("").alias("body"))
+    return scanned.unionByName(empty)
 
 
 def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
