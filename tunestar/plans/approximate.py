@@ -1,8 +1,9 @@
 """Cheap answers with stated error bounds: distinct counts, quantiles and
 heavy hitters.
 
-* distinct listeners use HyperLogLog++ (``approx_count_distinct``) at 1%
-  relative standard deviation;
+* distinct listeners use DataSketches HLL sketches (``hll_sketch_agg``)
+  with 2^14 buckets: exact coupon lists while a group is small, then a
+  relative standard error near 0.8%, so 5% is over six standard errors;
 * play-length quantiles use Spark's quantile summary with accuracy 10,000,
   a rank error of at most n/10,000;
 * heavy song titles use Misra-Gries summaries: each partition keeps at
@@ -22,14 +23,14 @@ from tunestar.operators.relational import filter_plays
 from tunestar.plans import star
 from tunestar.sources import tables
 
-RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
 def approx_daily_listeners(events: DataFrame) -> DataFrame:
     plays = filter_plays(events).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     return plays.groupBy(epoch_to_date("ts").alias("activity_date")).agg(
-        F.approx_count_distinct("userId", RSD).cast("double").alias("listeners_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", HLL_LG_K)).cast("double").alias("listeners_estimate")
     )
 
 
@@ -93,7 +94,7 @@ def approx_listeners_per_song(fact: DataFrame) -> DataFrame:
         .groupBy("song_id")
         .agg(
             F.count("*").alias("plays"),
-            F.approx_count_distinct("user_id", RSD).cast("double").alias("listeners_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).cast("double").alias("listeners_estimate"),
         )
     )
 
