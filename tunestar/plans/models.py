@@ -192,8 +192,8 @@ def churn_features(events: DataFrame) -> DataFrame:
         F.log1p("events").alias("log_events"),
         F.log1p("sessions").alias("log_sessions"),
         F.col("active_days").cast("double").alias("active_days"),
-        F.coalesce(F.col("paid_plays") / F.col("plays"), F.lit(0.0)).alias("paid_share"),
-        *[(F.col(k) / F.col("events")).alias(f"rate_{k}") for k in _PAGE_FEATURES],
+        F.coalesce(F.try_divide("paid_plays", "plays"), F.lit(0.0)).alias("paid_share"),
+        *[F.coalesce(F.try_divide(k, "events"), F.lit(0.0)).alias(f"rate_{k}") for k in _PAGE_FEATURES],
         F.coalesce((F.col("last_ts") - F.col("reg_ms") / 1000) / 86400, F.lit(0.0)).alias("tenure_days"),
     ]
     return per_user.select(*cols)
