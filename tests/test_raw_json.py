@@ -147,3 +147,19 @@ def test_handmade_lines(spark, line):
     rows = [{"path": "log_data/x.json", "line_no": 1, "line": line}]
     df = spark.createDataFrame(rows, "path string, line_no int, line string")
     _check(spark, df, "line", ["path", "line_no", "line"], STG_EVENTS, raw_json.parse_log_lines)
+
+
+def test_json_path_mapping(spark):
+    # A made-up nested log line mapped by explicit paths.
+    line = '{"who": {"id": "9", "name": ["Ann", "Bo"]}, "when": 1704070000, "what": "NextSong"}'
+    df = spark.createDataFrame([("p", 1, line)], "path string, line_no int, line string")
+    paths = raw_json.default_paths(STG_EVENTS)
+    names = STG_EVENTS.names
+    paths[names.index("userId")] = "$.who.id"
+    paths[names.index("firstName")] = "$.who.name[0]"
+    paths[names.index("ts")] = "$['when']"
+    paths[names.index("page")] = "$.what"
+    row = raw_json.parse_log_lines(df, paths).first()
+    assert (row.userId, row.firstName, int(row.ts), row.page, row._reason) == (9, "Ann", 1704070000, "NextSong", None)
+    with pytest.raises(ValueError):
+        raw_json.parse_log_lines(df, paths[:3])

@@ -106,3 +106,10 @@ def test_one_per_key_variants(cat):
     artists = {r.id: r.location for r in star.artists_dim_one_per_key(cat).collect()}
     assert artists == {"A1": "Oslo", "A2": "Lima", "A3": None}
     assert star.songs_dim_one_per_key(cat).count() == 4
+
+
+def test_exact_lengths_with_scale_five(ev, cat):
+    fact = star.fact_rows(ev, star.songs_dim(cat, scale=5), scale=5)
+    rows = fact.collect()
+    assert len(rows) == 7
+    assert sum(r.song_id is None for r in rows) == 4

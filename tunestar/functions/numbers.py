@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 WHOLE = "decimal(18,0)"
 
 
-def whole_number(c: Column | str) -> Column:
-    """Round to a whole number, half away from zero, as decimal(18,0).
+def whole_number(c: Column | str, scale: int = 0) -> Column:
+    """Round half away from zero to ``scale`` decimals, as decimal(18,scale).
 
-    Doubles are rounded by Spark's HALF_UP ``round``; decimals and
-    numeric strings by the decimal cast, which rounds the same way.
+    The default scale 0 is the warehouse's declared type; ``scale=5`` keeps
+    lengths, durations and coordinates as exact as the sources give them.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 0).try_cast(WHOLE)
+    return F.round(c, scale).try_cast(f"decimal(18,{scale})")

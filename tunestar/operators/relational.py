@@ -21,17 +21,18 @@ def filter_known_users(events: DataFrame) -> DataFrame:
     return filter_plays(events).where(F.col("userId").isNotNull())
 
 
-def match_catalog(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def match_catalog(plays: DataFrame, songs: DataFrame, scale: int = 0) -> DataFrame:
     """Left join of plays to the songs dimension on title and whole seconds.
 
     ``song`` must equal ``title`` byte for byte and ``length`` rounded half
-    away from zero must equal ``duration``.  Nulls never match; a play that
+    away from zero (to whole seconds, or ``scale`` decimals) must equal
+    ``duration``.  Nulls never match; a play that
     matches several songs rows appears once per match; an unmatched play
     keeps null ``song_id`` and ``artist_id``.  The join strategy is left to
     the planner: adaptive execution broadcasts a small songs side after
     measuring it and keeps a sort-merge join (with skew splitting) beyond.
     """
-    keyed = plays.withColumn("_length_s", whole_number("length"))
+    keyed = plays.withColumn("_length_s", whole_number("length", scale))
     cat = songs.select(
         F.col("id").alias("_song_id"),
         F.col("artist_id").alias("_artist_id"),

@@ -42,13 +42,17 @@ def _load_one(wh: Warehouse, parsed: DataFrame, table: str, spec, quarantine: st
     return counts["loaded"], counts["rejected"]
 
 
-def load_staging(wh: Warehouse, log_lines: DataFrame, song_bodies: DataFrame) -> DataFrame:
+def load_staging(
+    wh: Warehouse, log_lines: DataFrame, song_bodies: DataFrame, log_paths: list[str] | None = None
+) -> DataFrame:
     """Load raw log lines into stg_events, then raw catalog files into stg_songs.
 
-    Rejects go to the two quarantine tables.  Returns loaded and rejected
-    row counts per staging table.
+    Log lines are mapped to columns by ``log_paths`` (one JSON path per
+    stg_events column; by default each column's own key), catalog files by
+    key name.  Rejects go to the two quarantine tables.  Returns loaded and
+    rejected row counts per staging table.
     """
-    ev = _load_one(wh, raw_json.parse_log_lines(log_lines), "stg_events", STG_EVENTS, QUARANTINE_LOG,
+    ev = _load_one(wh, raw_json.parse_log_lines(log_lines, log_paths), "stg_events", STG_EVENTS, QUARANTINE_LOG,
                    ["path", "line_no", "line"])
     so = _load_one(wh, raw_json.parse_song_bodies(song_bodies), "stg_songs", STG_SONGS, QUARANTINE_SONGS,
                    ["path", "body"])
@@ -149,7 +153,13 @@ def resume_star(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFra
 # ---------------------------------------------------------------- whole job
 
 
-def run_etl(spark: SparkSession, log_location: str, song_location: str, warehouse_location: str) -> DataFrame:
+def run_etl(
+    spark: SparkSession,
+    log_location: str,
+    song_location: str,
+    warehouse_location: str,
+    log_paths: list[str] | None = None,
+) -> DataFrame:
     """Reset the warehouse, load both raw sources, build the star and check it.
 
     Returns one row per table with its final row count.  Any failure
@@ -157,7 +167,9 @@ def run_etl(spark: SparkSession, log_location: str, song_location: str, warehous
     """
     wh = Warehouse(spark, warehouse_location)
     wh.reset()
-    load_staging(wh, files.read_log_lines(spark, log_location), files.read_song_bodies(spark, song_location))
+    load_staging(
+        wh, files.read_log_lines(spark, log_location), files.read_song_bodies(spark, song_location), log_paths
+    )
     build_star(wh, wh.table("stg_events"), wh.table("stg_songs"))
     return wh.report(list(ALL_TABLES))
 

@@ -57,25 +57,25 @@ def time_dim(events: DataFrame) -> DataFrame:
     return instants.select("start_time", *time_parts())
 
 
-def artists_dim(catalog: DataFrame) -> DataFrame:
-    """Distinct artist records; coordinates in whole degrees."""
+def artists_dim(catalog: DataFrame, scale: int = 0) -> DataFrame:
+    """Distinct artist records; coordinates in whole degrees (or ``scale`` decimals)."""
     return catalog.select(
         F.col("artist_id").alias("id"),
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
-        whole_number("artist_latitude").alias("latitude"),
-        whole_number("artist_longitude").alias("longitude"),
+        whole_number("artist_latitude", scale).alias("latitude"),
+        whole_number("artist_longitude", scale).alias("longitude"),
     ).distinct()
 
 
-def songs_dim(catalog: DataFrame) -> DataFrame:
-    """Distinct song records; durations in whole seconds."""
+def songs_dim(catalog: DataFrame, scale: int = 0) -> DataFrame:
+    """Distinct song records; durations in whole seconds (or ``scale`` decimals)."""
     return catalog.select(
         F.col("song_id").alias("id"),
         F.col("title"),
         F.col("artist_id"),
         F.col("year").cast("int").alias("year"),
-        whole_number("duration").alias("duration"),
+        whole_number("duration", scale).alias("duration"),
     ).distinct()
 
 
@@ -119,9 +119,12 @@ def users_dim_latest_play(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fact
 
 
-def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Songplays rows without ids: one per play and matching songs row."""
-    matched = match_catalog(filter_plays(events), songs)
+def fact_rows(events: DataFrame, songs: DataFrame, scale: int = 0) -> DataFrame:
+    """Songplays rows without ids: one per play and matching songs row.
+
+    ``scale`` must be the one the songs dimension was built with.
+    """
+    matched = match_catalog(filter_plays(events), songs, scale)
     return matched.select(
         epoch_to_timestamp("ts").alias("start_time"),
         F.col("userId").cast("long").alias("user_id"),

@@ -34,14 +34,27 @@ def _typed(raw: Column, type_name: str) -> Column:
     return num.try_cast(type_name)
 
 
-def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str]) -> DataFrame:
+def default_paths(spec: TableSpec) -> list[str]:
+    """One top-level key per column, named like the column, in table order."""
+    return [f"$['{c.name}']" for c in spec.columns]
+
+
+def parse_documents(
+    df: DataFrame, text_col: str, spec: TableSpec, keep: list[str], paths: list[str] | None = None
+) -> DataFrame:
     """Parse JSON text into the columns of ``spec`` plus a reject reason.
 
-    Returns ``keep`` columns, the typed columns of ``spec`` and ``_reason``
-    (null for a loaded row).  The work is split into successive projections
+    ``paths`` maps the document to the columns by position: one JSON path
+    per column of ``spec`` (dot, bracket and array-index forms, such as
+    ``$.user.id`` or ``$['tags'][0]``).  By default each column takes the
+    top-level key of its own name.  Returns ``keep`` columns, the typed
+    columns of ``spec`` and ``_reason`` (null for a loaded row).  The work is split into successive projections
     (parse, pick keys, convert, judge) so every expensive expression is
     evaluated once per row; all of them still run in one generated stage.
     """
+    paths = paths or default_paths(spec)
+    if len(paths) != len(spec.columns):
+        raise ValueError(f"{len(paths)} JSON paths for {len(spec.columns)} columns of {spec.name}")
     keep_cols = [F.col(k) for k in keep]
     text = F.col(text_col)
     # Wrapping in [ ] makes the parser see the whole text, so trailing
@@ -65,7 +78,7 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
         *keep_cols,
         "_blank",
         "_object",
-        *[F.try_variant_get("_obj", f"$['{c.name}']", "string").alias(f"_r_{c.name}") for c in spec.columns],
+        *[F.try_variant_get("_obj", p, "string").alias(f"_r_{c.name}") for c, p in zip(spec.columns, paths)],
     )
     typed_cols: list[Column] = []
     bad_number: Column = F.lit(False)
@@ -97,9 +110,9 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
     return judged.select(F.inline(F.array(F.struct(*final))))
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """log lines (path, line_no, line) -> stg_events columns + path, line_no, line, _reason."""
-    return parse_documents(lines, "line", STG_EVENTS, ["path", "line_no", "line"])
+    return parse_documents(lines, "line", STG_EVENTS, ["path", "line_no", "line"], paths)
 
 
 def parse_song_bodies(files: DataFrame) -> DataFrame:

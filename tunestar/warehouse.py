@@ -6,9 +6,11 @@ results by column position, and stores each table in its declared layout:
 
 * ``songplays`` is bucketed by ``artist_id`` and sorted by ``start_time``
   inside each file, so a later aggregation or join on the artist needs no
-  shuffle.  Before the write, rows are spread over tasks by (artist, salt):
-  a hot artist, or the large group of unmatched plays with a null artist,
-  is written by several tasks into its one bucket.
+  shuffle.  Before the write, rows are rebalanced on ``artist_id`` (the
+  same hash as the buckets, so a task writes few buckets); adaptive
+  execution splits a hot artist — or the large group of unmatched plays
+  with a null artist — over several tasks writing into its one bucket, and
+  merges small partitions so small tables do not scatter into many files.
 * the dimensions are written in the order of their sort key, which keeps
   Parquet min/max statistics tight for data skipping.
 """
@@ -18,13 +20,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunestar.session import scratch_path, shuffle_partitions
 from tunestar.specs import BY_NAME, CREATE_ORDER, DROP_ORDER, TableSpec
 
-WRITE_SALTS = 8
-
 
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None):
@@ -85,8 +84,7 @@ class Warehouse:
             return df
         df = df.select(*spec.names)
         if spec.distribute_by:
-            salt = F.pmod(F.xxhash64(*spec.names), F.lit(WRITE_SALTS))
-            return df.repartition(self.buckets * WRITE_SALTS, F.col(spec.distribute_by), salt)
+            return df.hint("rebalance", spec.distribute_by)
         if spec.sort_by:
             return df.orderBy(spec.sort_by)
         return df
