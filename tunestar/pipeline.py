@@ -104,15 +104,16 @@ def build_table(wh: Warehouse, name: str, events: DataFrame, catalog: DataFrame,
     elif name == "users":
         df = star.users_dim(events)
     elif name == "songplays":
-        star.validate_plays(events)
         start = 0
         if mode == "append" and wh.exists("songplays"):
             start = (wh.table("songplays").agg(F.max("id")).first()[0] if wh.count("songplays") else -1) + 1
-        df = star.with_play_ids(star.fact_rows(events, wh.table("songs")), start)
+        fact = star.songplays_fact(events, wh.table("songs"), start)
+        wh.write(name, fact, mode=mode)
+        _record(wh, name)
+        return
     else:
         raise ValueError(f"unknown star table {name!r}")
-    if name != "songplays":
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _check_before_write(name, df)
         wh.write(name, df, mode=mode)

@@ -150,6 +150,19 @@ def play_violations(events: DataFrame) -> DataFrame:
     )
 
 
+def fact_violations(fact: DataFrame) -> dict[str, int]:
+    """Counts of fact rows breaking a required column or a declared width.
+
+    Every play gives at least one fact row, so this finds exactly the plays
+    ``play_violations`` finds; it runs on the materialised fact, sparing a
+    second scan of the event log.
+    """
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in SONGPLAYS.required()]
+    aggs += [F.count_if(byte_length(c) > w).alias(f"long_{c}") for c, w in SONGPLAYS.widths()]
+    row = fact.agg(*aggs).first()
+    return {k: v for k, v in row.asDict().items() if v}
+
+
 def validate_plays(events: DataFrame) -> None:
     """Raise BuildError when any play lacks a required value or is over width."""
     row = play_violations(events).first()
@@ -168,9 +181,15 @@ def with_play_ids(rows: DataFrame, start: int = 0) -> DataFrame:
 
 
 def songplays_fact(events: DataFrame, songs: DataFrame, start_id: int = 0) -> DataFrame:
-    """The validated fact with dense ids; raises BuildError on bad plays."""
-    validate_plays(events)
-    return with_play_ids(fact_rows(events, songs), start_id)
+    """The validated fact with dense ids; raises BuildError on bad plays.
+
+    The ids step materialises the fact once; the checks read that copy.
+    """
+    fact = with_play_ids(fact_rows(events, songs), start_id)
+    bad = fact_violations(fact)
+    if bad:
+        raise BuildError(f"songplays cannot be built: {bad}")
+    return fact
 
 
 # ---------------------------------------------------------------- jobs on (spark, source_dir)
