@@ -108,12 +108,15 @@ def listener_segments(events: DataFrame, k: int = 4) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 
-def song_recommendations(fact: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
+def song_recommendations(fact: DataFrame, k: int = 10, rank: int = 16, seed: int = 7, pad: int = 50) -> DataFrame:
     """Top-k songs per listener not yet played, from implicit-feedback ALS.
 
     Play counts per (listener, song) are the implicit ratings.  Every
-    listener's candidate list is long enough (k plus the most songs any
-    listener played) that removing played songs still leaves k.
+    listener first gets k + ``pad`` candidates; a listener left with fewer
+    than k unplayed ones (because they played many of their top songs) is
+    asked again with k plus their own number of played songs, so each list
+    is exact without making every listener's list as long as the heaviest
+    listener's.
     """
     counts = (
         fact.where(F.col("song_id").isNotNull())
@@ -123,20 +126,35 @@ def song_recommendations(fact: DataFrame, k: int = 10, rank: int = 16, seed: int
     counts = cut_lineage(counts)
     songs = assign_dense_ids(counts.select("song_id").distinct(), ["song_id"], id_col="item")
     users = assign_dense_ids(counts.select("user_id").distinct(), ["user_id"], id_col="uid")
-    ratings = counts.join(songs, "song_id").join(users, "user_id").select(
-        F.col("uid").cast("int"), F.col("item").cast("int"), "plays"
+    ratings = cut_lineage(
+        counts.join(songs, "song_id").join(users, "user_id").select(
+            F.col("uid").cast("int"), F.col("item").cast("int"), "plays"
+        )
     )
     als = ALS(
         rank=rank, maxIter=10, regParam=0.1, alpha=10.0, implicitPrefs=True, seed=seed,
         userCol="uid", itemCol="item", ratingCol="plays", coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    most_played = counts.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_played)).select(
-        "uid", F.explode("recommendations").alias("r")
-    ).select("uid", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     played = ratings.select("uid", "item")
-    fresh = recs.join(played, ["uid", "item"], "left_anti")
+
+    def unplayed(recs: DataFrame) -> DataFrame:
+        flat = recs.select("uid", F.explode("recommendations").alias("r")).select(
+            "uid", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
+        )
+        return flat.join(played, ["uid", "item"], "left_anti")
+
+    first = cut_lineage(unplayed(model.recommendForAllUsers(k + pad)))
+    per_user = ratings.groupBy("uid").agg(F.count("*").alias("n_played"))
+    short = (
+        per_user.join(first.groupBy("uid").agg(F.count("*").alias("n_recs")), "uid", "left")
+        .where((F.coalesce("n_recs", F.lit(0)) < k) & (F.col("n_played") > pad))
+    )
+    longest = short.agg(F.max("n_played")).first()[0]
+    fresh = first
+    if longest is not None:
+        again = unplayed(model.recommendForUserSubset(short.select("uid"), k + int(longest)))
+        fresh = first.join(short.select("uid"), "uid", "left_anti").unionByName(again)
     named = fresh.join(users, "uid").join(songs, "item").select("user_id", "song_id", "score")
     ranked = top_k_per_group(named, ["user_id"], k, [F.col("score").desc(), F.col("song_id")])
     return ranked.select("user_id", "rank", "song_id", "score")

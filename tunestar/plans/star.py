@@ -195,20 +195,34 @@ def songplays_fact(events: DataFrame, songs: DataFrame, start_id: int = 0) -> Da
 # ---------------------------------------------------------------- jobs on (spark, source_dir)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` of a new warehouse, in its declared layout, and read it back."""
+    from tunestar.warehouse import Warehouse
+
+    wh = Warehouse.scratch(spark)
+    wh.create_all()
+    wh.write(name, df, mode="overwrite")
+    return wh.table(name)
+
+
 def build_time_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return time_dim(tables.listen_events(spark, source_dir))
+    """The time table, written ordered by start_time and read back."""
+    return _stored(spark, "time", time_dim(tables.listen_events(spark, source_dir)))
 
 
 def build_artists_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return artists_dim(tables.song_catalog(spark, source_dir))
+    """The artists table, written ordered by id and read back."""
+    return _stored(spark, "artists", artists_dim(tables.song_catalog(spark, source_dir)))
 
 
 def build_songs_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return songs_dim(tables.song_catalog(spark, source_dir))
+    """The songs table, written ordered by id and read back."""
+    return _stored(spark, "songs", songs_dim(tables.song_catalog(spark, source_dir)))
 
 
 def build_users_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users_dim(tables.listen_events(spark, source_dir))
+    """The users table, written ordered by last_name and read back."""
+    return _stored(spark, "users", users_dim(tables.listen_events(spark, source_dir)))
 
 
 def build_users_dim_latest_play(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,15 +244,9 @@ def fact_rows_from(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_songplays_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with ids, stored placed by artist and ordered by time, read back."""
-    from tunestar.warehouse import Warehouse
-
     events = tables.listen_events(spark, source_dir)
     songs = songs_dim(tables.song_catalog(spark, source_dir))
-    fact = songplays_fact(events, songs)
-    wh = Warehouse.scratch(spark)
-    wh.create_all()
-    wh.write("songplays", fact, mode="overwrite")
-    return wh.table("songplays")
+    return _stored(spark, "songplays", songplays_fact(events, songs))
 
 
 def assign_play_ids(spark: SparkSession, source_dir: str, stored_max: int = -1) -> DataFrame:
