@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import epoch_to_date
@@ -283,8 +283,13 @@ def song_play_forecast(
     dd = history_days
     sum_t = dd * (dd - 1) / 2.0
     sum_tt = (dd - 1) * dd * (2 * dd - 1) / 6.0
-    # The last date of the data, spread to every row without a join.
-    with_last = daily.withColumn("last_d", F.max("d").over(Window.partitionBy()))
+    # The last date of the data: one value, read once.
+    last_day = daily.agg(F.max("d")).first()[0]
+    if last_day is None:
+        return fact.sparkSession.createDataFrame(
+            [], "song_id string, forecast_start date, forecast_plays double, last_week_plays bigint, daily_trend double"
+        )
+    with_last = daily.withColumn("last_d", F.lit(last_day))
     hist = with_last.withColumn("t", F.lit(dd - 1) - F.datediff("last_d", "d")).where(F.col("t") >= 0)
     sums = hist.groupBy("song_id").agg(
         F.sum("y").cast("double").alias("sy"),
