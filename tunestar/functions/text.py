@@ -18,7 +18,12 @@ def region_of(location: Column | str) -> Column:
     """
     loc = F.col(location) if isinstance(location, str) else location
     tail = F.substring_index(loc, ",", -1)
-    return F.when(F.instr(loc, ",") > 0, F.trim(tail))
+    return F.when(F.instr(loc, ",") > 0, trim_space(tail))
+
+
+def trim_space(c: Column | str) -> Column:
+    """Remove white space (spaces, tabs, line breaks) at both ends."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
 
 
 # Device platforms, tested in this order as case-sensitive substrings of the

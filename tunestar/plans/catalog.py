@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.numbers import whole_number
+from tunestar.functions.text import trim_space
 from tunestar.functions.timeparts import epoch_to_date
 from tunestar.operators.relational import filter_plays
 from tunestar.plans import star
@@ -47,7 +48,7 @@ def match_rate_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _fold(c):
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(trim_space(c))
 
 
 def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
