@@ -156,18 +156,27 @@ def hourly_plays(spark: SparkSession, landing: str, out: str, late_seconds: int
 
 
 def daily_listeners(spark: SparkSession, landing: str, out: str, once: bool = True):
-    """Distinct listeners and plays per UTC day, updated by late events."""
+    """Distinct listeners and plays per UTC day, updated by late events.
+
+    The listener-days already seen are the state.  They are stored
+    partitioned by date, and each batch reads back only the dates it
+    touches (a handful, bounded by the days its files span), so a batch
+    costs the same however long the history.
+    """
     pairs_root, plays_root = _join(out, "listener_days"), _join(out, "plays")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
             epoch_to_date("ts").alias("activity_date"), "userId", "page"
         )
-        seen = read_batches(spark, pairs_root, "activity_date date, userId bigint", before=batch_id).drop(BATCH)
-        new_pairs = rows.select("activity_date", "userId").distinct().join(
-            seen, ["activity_date", "userId"], "left_anti"
+        pairs = rows.select("activity_date", "userId").distinct()
+        days = [r[0] for r in pairs.select("activity_date").distinct().collect()]
+        seen = read_batches(spark, pairs_root, "userId bigint, activity_date date", before=batch_id)
+        seen = seen.where(F.col("activity_date").isin(days)).drop(BATCH)
+        new_pairs = pairs.join(seen, ["activity_date", "userId"], "left_anti")
+        new_pairs.repartition("activity_date").write.mode("overwrite").partitionBy("activity_date").parquet(
+            _join(pairs_root, f"{BATCH}={batch_id}")
         )
-        write_batch(new_pairs, pairs_root, batch_id)
         write_batch(
             rows.groupBy("activity_date").agg(F.count_if(F.col("page") == "NextSong").alias("plays")),
             plays_root,
@@ -175,7 +184,7 @@ def daily_listeners(spark: SparkSession, landing: str, out: str, once: bool = Tr
         )
 
     run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
-    listeners = read_batches(spark, pairs_root, "activity_date date, userId bigint").groupBy("activity_date").agg(
+    listeners = read_batches(spark, pairs_root, "userId bigint, activity_date date").groupBy("activity_date").agg(
         F.count("*").alias("listeners")
     )
     plays = read_batches(spark, plays_root, "activity_date date, plays bigint").groupBy("activity_date").agg(
