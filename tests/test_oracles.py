@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows
+from tunestar import pipeline
 from tunestar.plans import activity, analytics, catalog, quality, similarity, star
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tunestar" / "plans" / "sql"
@@ -21,6 +22,13 @@ JOBS = {
     "build_songs_dim_one_per_key": star.build_songs_dim_one_per_key,
     "assign_play_ids": star.assign_play_ids,
     "check_fact_not_empty": quality.check_fact_not_empty,
+    "check_required_columns": quality.check_required_columns,
+    "check_string_widths": quality.check_string_widths,
+    "check_unique_keys": quality.check_unique_keys,
+    "check_foreign_keys": quality.check_foreign_keys,
+    "build_star": pipeline.build_star_job,
+    "rerun_star_append": pipeline.rerun_star_append_job,
+    "reset_warehouse": pipeline.reset_warehouse_job,
     "top_songs": analytics.top_songs_job,
     "top_artists": analytics.top_artists_job,
     "listener_profile": analytics.listener_profile_job,
@@ -71,7 +79,8 @@ def test_matches_oracle_sf001(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), cols, rows)
 
 
-ODD_FAILS = {"check_fact_not_empty"}
+# The odd tables hold plays without a listener: every fact build must stop there.
+ODD_FAILS = {"build_star", "rerun_star_append"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -79,5 +88,9 @@ def test_matches_oracle_odd(spark, odd_dir, name):
     sql_file = SQL_DIR / f"{name}.sql"
     if not sql_file.exists():
         pytest.skip("no statement")
+    if name in ODD_FAILS:
+        with pytest.raises(star.BuildError):
+            JOBS[name](spark, odd_dir).collect()
+        return
     cols, rows = duck_rows(odd_dir, sql_file.read_text())
     assert_same_rows(JOBS[name](spark, odd_dir), cols, rows)
