@@ -22,8 +22,8 @@ PLANS.update(
 # date of the span, per partition, per counter of a summary, or a global total.
 BOUNDED_SINGLE_TASK = {
     "active_listeners", "approx_top_songs", "assign_play_ids", "calendar_dim",
-    "check_fact_not_empty", "upgrade_funnel",
-    "top_songs", "top_artists", "session_song_pairs",
+    "check_fact_not_empty", "check_required_columns", "check_string_widths", "check_unique_keys",
+    "upgrade_funnel", "top_songs", "top_artists", "session_song_pairs",
 }
 
 
