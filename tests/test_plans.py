@@ -8,7 +8,8 @@ import pytest
 from tests.test_oracles import JOBS
 from tunestar.plans import approximate, models, similarity
 
-PLANS = dict(JOBS)
+# Pipeline jobs return row-count reports of tables they have written; their plans say nothing.
+PLANS = {k: v for k, v in JOBS.items() if k not in {"build_star", "rerun_star_append", "reset_warehouse"}}
 PLANS.update(
     {
         "artist_colisteners": similarity.artist_colisteners_job,
