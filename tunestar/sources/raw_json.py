@@ -49,7 +49,7 @@ def parse_documents(
     ``$.user.id`` or ``$['tags'][0]``).  By default each column takes the
     top-level key of its own name.  Returns ``keep`` columns, the typed
     columns of ``spec`` and ``_reason`` (null for a loaded row).  The work is split into successive projections
-    (parse, pick keys, convert, judge) so every expensive expression is
+    (parse, pick keys, convert, decide) so every expensive expression is
     evaluated once per row; all of them still run in one generated stage.
     """
     paths = paths or default_paths(spec)
@@ -102,12 +102,12 @@ def parse_documents(
         .when(bad_number, F.lit("bad_number"))
         .when(too_long, F.lit("too_long"))
     )
-    judged = converted.select(*keep_cols, *[F.col(n) for n in spec.names], reason.alias(REASON))
+    decided = converted.select(*keep_cols, *[F.col(n) for n in spec.names], reason.alias(REASON))
     # Rejected rows carry no typed values.  The row is passed through a
     # one-element inline: a later filter on the reason stops here instead
     # of being pushed into the parse, where it would be evaluated again.
     final = [*keep_cols, *[F.when(F.col(REASON).isNull(), F.col(n)).alias(n) for n in spec.names], F.col(REASON)]
-    return judged.select(F.inline(F.array(F.struct(*final))))
+    return decided.select(F.inline(F.array(F.struct(*final))))
 
 
 def parse_log_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
