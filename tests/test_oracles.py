@@ -62,6 +62,8 @@ JOBS = {
     "catalog_artist_conflicts": catalog.catalog_artist_conflicts_job,
     "catalog_title_homonyms": catalog.catalog_title_homonyms_job,
     "artist_colisteners": similarity.artist_colisteners_job,
+    "artist_reach_by_region": analytics.artist_reach_by_region_job,
+    "paid_conversion_by_cohort": activity.paid_conversion_by_cohort_job,
     "session_song_pairs": similarity.session_song_pairs_job,
 }
 

@@ -163,3 +163,21 @@ def test_json_path_mapping(spark):
     assert (row.userId, row.firstName, int(row.ts), row.page, row._reason) == (9, "Ann", 1704070000, "NextSong", None)
     with pytest.raises(ValueError):
         raw_json.parse_log_lines(df, paths[:3])
+
+
+def test_key_drift_matches_python_reading(spark, sf001):
+    rows = _table_rows(os.path.join(sf001, "log_files.parquet"))
+    mapped = set(STG_EVENTS.names)
+    want: dict[tuple[str, str], list] = {}
+    for r in rows:
+        typed, reason = brute_parse(r["line"], STG_EVENTS)
+        if reason in ("blank", "not_json"):
+            continue
+        keys = set(json.loads(r["line"]))
+        for k in keys - mapped:
+            want.setdefault((k, "extra"), []).append(r["path"])
+        for k in mapped - keys:
+            want.setdefault((k, "missing"), []).append(r["path"])
+    df = spark.createDataFrame(rows, "path string, line_no int, line string")
+    got = {(r.key_name, r.kind): (r.lines, r.first_path) for r in raw_json.log_key_drift(df).collect()}
+    assert got == {k: (len(v), min(v)) for k, v in want.items()}

@@ -543,3 +543,60 @@ duplicate_events_job = _job(duplicate_events)
 late_events_job = _job(late_events)
 
 
+
+
+def paid_conversion_by_cohort(events: DataFrame) -> DataFrame:
+    """Share of each registration cohort that has been on the paid level by
+    the end of each month, for every month from the cohort's to the last.
+
+    Cohorts are as in ``registration_cohorts`` (listeners with a play); a
+    listener converts in the month of its first event at level 'paid'.
+    Cumulative counts run over a (cohort x month) table, bounded by the
+    number of months.
+    """
+    known = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    cohort = (
+        events.where(F.col("userId").isNotNull() & F.col("registration").isNotNull())
+        .groupBy("userId")
+        .agg(F.min("registration").alias("reg"))
+        .select("userId", month_start(epoch_to_date(F.col("reg"), unit="ms")).alias("cohort_month"))
+    )
+    players = filter_plays(known).select("userId").distinct().join(cohort, "userId")
+    first_paid = (
+        known.where(F.col("level") == "paid")
+        .groupBy("userId")
+        .agg(month_start(epoch_to_date(F.min("ts"))).alias("paid_month"))
+    )
+    members = players.join(first_paid, "userId", "left")
+    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    # A conversion dated before the cohort's first month counts from that month on.
+    converted = (
+        members.where(F.col("paid_month").isNotNull())
+        .withColumn("paid_month", F.greatest("paid_month", "cohort_month"))
+        .groupBy("cohort_month", "paid_month")
+        .agg(F.count("*").alias("new_paid"))
+    )
+    # One value: the last month of the data.
+    last_month = known.agg(month_start(epoch_to_date(F.max("ts"))).alias("m")).first()["m"]
+    if last_month is None:
+        return events.sparkSession.createDataFrame(
+            [], "cohort_month date, month date, cohort_size bigint, paid_listeners bigint, paid_share double"
+        )
+    grid = sizes.select(
+        "cohort_month",
+        "cohort_size",
+        F.explode(F.sequence(F.col("cohort_month"), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    per_month = grid.join(
+        converted.withColumnRenamed("paid_month", "month"), ["cohort_month", "month"], "left"
+    ).fillna(0, subset=["new_paid"])
+    running = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return per_month.select(
+        "cohort_month",
+        F.col("month").cast("date").alias("month"),
+        "cohort_size",
+        F.sum("new_paid").over(running).cast("long").alias("paid_listeners"),
+    ).withColumn("paid_share", F.col("paid_listeners") / F.col("cohort_size"))
+
+
+paid_conversion_by_cohort_job = _job(paid_conversion_by_cohort)

@@ -159,3 +159,17 @@ def plays_by_release_decade_job(spark: SparkSession, source_dir: str) -> DataFra
 def plays_by_artist_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
     _, catalog, fact = _fact_and_catalog(spark, source_dir)
     return plays_by_artist_location(fact, star.artists_dim(catalog))
+
+
+def artist_reach_by_region(fact: DataFrame) -> DataFrame:
+    """Distinct listeners and plays per catalog artist and listener region."""
+    rows = fact.where(F.col("artist_id").isNotNull()).withColumn("region", region_of("location"))
+    return (
+        rows.where(F.col("region").isNotNull())
+        .groupBy("artist_id", "region")
+        .agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("plays"))
+    )
+
+
+def artist_reach_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return artist_reach_by_region(_fact_and_catalog(spark, source_dir)[2])
