@@ -137,3 +137,18 @@ def test_users_merge_is_order_free_and_idempotent(spark, events):
     base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     secs = {r.id: r.s for r in forward.users().select("id", F.timestamp_diff("SECOND", base, "updated_at").alias("s")).collect()}
     assert secs == last
+
+
+def test_late_event_bridges_two_earlier_sessions(spark):
+    # Made-up sessions: batch 0 found two sessions 2,900 s apart; a late event
+    # in batch 1 at 1,500 s joins them; another listener stays apart.
+    parts = spark.createDataFrame(
+        [(1, 0, 100, 2, 1, 0), (1, 3000, 3100, 2, 2, 0), (1, 1500, 1500, 1, 1, 1), (2, 86000, 90000, 5, 5, 1),
+         (2, 91801, 91801, 1, 0, 2)],
+        "user_id bigint, lo bigint, hi bigint, events bigint, plays bigint, batch_id long",
+    )
+    got = sorted(
+        (r.user_id, r.events, r.plays)
+        for r in log_stream.merge_local_sessions(parts).collect()
+    )
+    assert got == [(1, 5, 4), (2, 1, 0), (2, 5, 5)]

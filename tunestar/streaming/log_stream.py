@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tunestar.functions.timeparts import epoch_hour_start, epoch_to_date, epoch_to_timestamp
 from tunestar.operators.ids import assign_dense_ids
 from tunestar.operators.relational import filter_plays
+from tunestar.operators.sequences import day_chunk, neighbour_values, running_max
+from tunestar.plans.activity import sessionize_by_gap
 from tunestar.plans import star
 from tunestar.sources import raw_json
 from tunestar.specs import FACT_COLUMNS, STG_EVENTS
@@ -199,43 +201,62 @@ def daily_listeners(spark: SparkSession, landing: str, out: str, once: bool = Tr
 # ---------------------------------------------------------------- session windows
 
 
-def session_windows(spark: SparkSession, landing: str, out: str, gap_seconds: int = 1800, once: bool = True):
-    """Listener sessions split at gaps of more than ``gap_seconds``, kept as
-    streaming state so late events merge into or extend earlier sessions.
+def merge_local_sessions(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Merge sessions computed batch by batch into the sessions of all rows.
 
-    A session window with gap g merges events that start at or before the
-    previous event + g, which is exactly "a gap of more than g splits".
-    No watermark: no event is dropped however late, and the complete
-    result is rewritten after each batch.
+    ``parts`` holds user_id, lo, hi, events, plays, batch_id: sessions found
+    within single batches.  Every instant between a session's first and last
+    event lies within ``gap_seconds`` of one of its events, so two such
+    sessions belong to one session of all rows exactly when their intervals
+    overlap or are at most ``gap_seconds`` apart.  The intervals are merged
+    per listener in start order with the chunked scans (pieces of one day),
+    and each merged group is summed.
     """
-    stream = read_landing(spark, landing, EVENT_SCHEMA).where(
-        F.col("userId").isNotNull() & F.col("ts").isNotNull()
+    rows = parts.withColumn("_chunk", day_chunk("lo"))
+    order = ["lo", "hi", BATCH]
+    reach = running_max(rows, "user_id", "_chunk", order, "hi", "_reach")
+    with_prev = neighbour_values(reach, "user_id", "_chunk", order, ["_reach"])
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(F.col("prev__reach").isNull() | (F.col("lo") - F.col("prev__reach") > gap_seconds), F.col("lo")),
     )
-    sessions = stream.groupBy(
-        F.col("userId").alias("user_id"), F.session_window(epoch_to_timestamp("ts"), f"{gap_seconds} seconds")
-    ).agg(
-        F.min("ts").alias("_lo"),
-        F.max("ts").alias("_hi"),
-        F.count("*").alias("events"),
-        F.count_if(F.col("page") == "NextSong").alias("plays"),
+    grouped = running_max(starts, "user_id", "_chunk", order, "_start", "_group")
+    return grouped.groupBy("user_id", "_group").agg(
+        F.min("lo").alias("_lo"),
+        F.max("hi").alias("_hi"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("plays").cast("long").alias("plays"),
+    ).select(
+        "user_id",
+        epoch_to_timestamp("_lo").alias("session_start"),
+        epoch_to_timestamp("_hi").alias("session_end"),
+        "events",
+        "plays",
     )
-    result_root = _join(out, "sessions")
+
+
+def session_windows(spark: SparkSession, landing: str, out: str, gap_seconds: int = 1800, once: bool = True):
+    """Listener sessions split at gaps of more than ``gap_seconds``; late
+    events merge into or extend sessions already found.
+
+    Each batch sessionizes its own rows and appends those sessions (its
+    output replaced if the batch runs again); the stored sessions are the
+    state.  The current sessions are the merge of all stored ones, so a
+    batch costs what its own rows cost, and no event is ever dropped.
+    """
+    root = _join(out, "batch_sessions")
+    schema = "user_id bigint, lo bigint, hi bigint, events bigint, plays bigint"
+    base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        local = sessionize_by_gap(batch, gap_seconds).select(
             "user_id",
-            epoch_to_timestamp("_lo").alias("session_start"),
-            epoch_to_timestamp("_hi").alias("session_end"),
+            F.timestamp_diff("SECOND", base, "session_start").alias("lo"),
+            F.timestamp_diff("SECOND", base, "session_end").alias("hi"),
             "events",
             "plays",
-        ).write.mode("overwrite").parquet(_join(result_root, "current"))
-
-    writer = sessions.writeStream.outputMode("complete").foreachBatch(handle)
-    writer = writer.option("checkpointLocation", _join(out, "_checkpoint"))
-    query = writer.trigger(availableNow=True).start() if once else writer.trigger(processingTime="30 seconds").start()
-    if once:
-        query.awaitTermination()
-    return spark.read.parquet(_join(result_root, "current"))
-
-
+        )
+        write_batch(local, root, batch_id)
 
+    run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
+    return merge_local_sessions(read_batches(spark, root, schema), gap_seconds)
