@@ -67,3 +67,10 @@ def test_sessions_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == again
+
+
+def test_running_max_before_the_row(spark):
+    rows = [(1, 10, 10), (1, 20, 5), (1, 90000, None), (1, 90001, 7)]
+    df = spark.createDataFrame(rows, "k int, ts long, v long").withColumn("c", F.floor(F.col("ts") / 86400))
+    got = {r.ts: r.m for r in running_max(df, "k", "c", ["ts"], "v", "m", include_current=False).collect()}
+    assert got == {10: None, 20: 10, 90000: 10, 90001: 10}

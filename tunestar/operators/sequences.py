@@ -58,9 +58,13 @@ def neighbour_values(
     return out.drop("_rn", "_carry", *[f"_in_{v}" for v in values])
 
 
-def running_max(df: DataFrame, key: str, chunk: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: the greatest non-null ``value`` of the key up to this row."""
-    w_in = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def running_max(
+    df: DataFrame, key: str, chunk: str, order: list[str], value: str, out: str, include_current: bool = True
+) -> DataFrame:
+    """Add ``out``: the greatest non-null ``value`` of the key up to this row
+    (or, with ``include_current=False``, over the rows before it)."""
+    last = 0 if include_current else -1
+    w_in = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     scanned = df.withColumn("_in_max", F.max(value).over(w_in))
     summary = df.groupBy(key, chunk).agg(F.max(value).alias("_chunk_max"))
     w_before = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)

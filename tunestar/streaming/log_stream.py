@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.timeparts import epoch_hour_start, epoch_to_date, epoch_to_timestamp
 from tunestar.operators.ids import assign_dense_ids
 from tunestar.operators.relational import filter_plays
-from tunestar.operators.sequences import day_chunk, neighbour_values, running_max
+from tunestar.operators.sequences import day_chunk, running_max
 from tunestar.plans import star
 from tunestar.plans.activity import sessionize_by_gap
 from tunestar.sources import raw_json
@@ -214,11 +214,11 @@ def merge_local_sessions(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame
     """
     rows = parts.withColumn("_chunk", day_chunk("lo"))
     order = ["lo", "hi", BATCH]
-    reach = running_max(rows, "user_id", "_chunk", order, "hi", "_reach")
-    with_prev = neighbour_values(reach, "user_id", "_chunk", order, ["_reach"])
-    starts = with_prev.withColumn(
+    # The furthest end reached by the sessions before this one.
+    reach = running_max(rows, "user_id", "_chunk", order, "hi", "_reach", include_current=False)
+    starts = reach.withColumn(
         "_start",
-        F.when(F.col("prev__reach").isNull() | (F.col("lo") - F.col("prev__reach") > gap_seconds), F.col("lo")),
+        F.when(F.col("_reach").isNull() | (F.col("lo") - F.col("_reach") > gap_seconds), F.col("lo")),
     )
     grouped = running_max(starts, "user_id", "_chunk", order, "_start", "_group")
     return grouped.groupBy("user_id", "_group").agg(
