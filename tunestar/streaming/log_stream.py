@@ -201,17 +201,8 @@ def daily_listeners(spark: SparkSession, landing: str, out: str, once: bool = Tr
 # ---------------------------------------------------------------- session windows
 
 
-def merge_local_sessions(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Merge sessions computed batch by batch into the sessions of all rows.
-
-    ``parts`` holds user_id, lo, hi, events, plays, batch_id: sessions found
-    within single batches.  Every instant between a session's first and last
-    event lies within ``gap_seconds`` of one of its events, so two such
-    sessions belong to one session of all rows exactly when their intervals
-    overlap or are at most ``gap_seconds`` apart.  The intervals are merged
-    per listener in start order with the chunked scans (pieces of one day),
-    and each merged group is summed.
-    """
+def _merge_parts(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """user_id, lo, hi, events, plays of merged sessions (see merge_local_sessions)."""
     rows = parts.withColumn("_chunk", day_chunk("lo"))
     order = ["lo", "hi", BATCH]
     # The furthest end reached by the sessions before this one.
@@ -222,30 +213,75 @@ def merge_local_sessions(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame
     )
     grouped = running_max(starts, "user_id", "_chunk", order, "_start", "_group")
     return grouped.groupBy("user_id", "_group").agg(
-        F.min("lo").alias("_lo"),
-        F.max("hi").alias("_hi"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
         F.sum("events").cast("long").alias("events"),
         F.sum("plays").cast("long").alias("plays"),
-    ).select(
+    ).drop("_group")
+
+
+def merge_local_sessions(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Merge sessions computed batch by batch into the sessions of all rows.
+
+    ``parts`` holds user_id, lo, hi, events, plays, batch_id: sessions found
+    within single batches.  Every instant between a session's first and last
+    event lies within ``gap_seconds`` of one of its events, so two such
+    sessions belong to one session of all rows exactly when their intervals
+    overlap or are at most ``gap_seconds`` apart.  The intervals are merged
+    per listener in start order with the chunked scans (pieces of one day),
+    and each merged group is summed.
+    """
+    return _merge_parts(parts, gap_seconds).select(
         "user_id",
-        epoch_to_timestamp("_lo").alias("session_start"),
-        epoch_to_timestamp("_hi").alias("session_end"),
+        epoch_to_timestamp("lo").alias("session_start"),
+        epoch_to_timestamp("hi").alias("session_end"),
         "events",
         "plays",
     )
 
 
-def session_windows(spark: SparkSession, landing: str, out: str, gap_seconds: int = 1800, once: bool = True):
+_SESSION_PARTS = "user_id bigint, lo bigint, hi bigint, events bigint, plays bigint"
+
+
+def _session_parts(spark: SparkSession, out: str) -> DataFrame:
+    """The latest compaction (as batch -1) and every batch stored after it."""
+    compacted = read_batches(spark, _join(out, "compacted"), _SESSION_PARTS)
+    upto = compacted.agg(F.max(BATCH)).first()[0]
+    batches = read_batches(spark, _join(out, "batch_sessions"), _SESSION_PARTS)
+    if upto is None:
+        return batches
+    latest = compacted.where(F.col(BATCH) == upto).withColumn(BATCH, F.lit(-1).cast("long"))
+    return latest.unionByName(batches.where(F.col(BATCH) > upto))
+
+
+def compact_sessions(spark: SparkSession, out: str, gap_seconds: int = 1800) -> None:
+    """Store the merged sessions up to the last stored batch as one compaction.
+
+    Later reads start from it and merge only newer batches, so the cost of
+    reading the current sessions stops growing with the number of batches.
+    Writing the compaction again for the same batch replaces it.
+    """
+    upto = read_batches(spark, _join(out, "batch_sessions"), _SESSION_PARTS).agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return
+    merged = _merge_parts(_session_parts(spark, out).where(F.col(BATCH) <= upto), gap_seconds)
+    write_batch(merged, _join(out, "compacted"), upto)
+
+
+def session_windows(
+    spark: SparkSession, landing: str, out: str, gap_seconds: int = 1800, once: bool = True, compact: bool = True
+):
     """Listener sessions split at gaps of more than ``gap_seconds``; late
     events merge into or extend sessions already found.
 
     Each batch sessionizes its own rows and appends those sessions (its
     output replaced if the batch runs again); the stored sessions are the
-    state.  The current sessions are the merge of all stored ones, so a
-    batch costs what its own rows cost, and no event is ever dropped.
+    state.  The current sessions are the merge of the latest compaction and
+    the batches after it, so a batch costs what its own rows cost, and no
+    event is ever dropped.  With ``compact`` a drained run ends by writing a
+    new compaction.
     """
     root = _join(out, "batch_sessions")
-    schema = "user_id bigint, lo bigint, hi bigint, events bigint, plays bigint"
     base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -259,4 +295,6 @@ def session_windows(spark: SparkSession, landing: str, out: str, gap_seconds: in
         write_batch(local, root, batch_id)
 
     run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
-    return merge_local_sessions(read_batches(spark, root, schema), gap_seconds)
+    if once and compact:
+        compact_sessions(spark, out, gap_seconds)
+    return merge_local_sessions(_session_parts(spark, out), gap_seconds)
