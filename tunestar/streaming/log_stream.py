@@ -231,7 +231,11 @@ def merge_local_sessions(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame
     per listener in start order with the chunked scans (pieces of one day),
     and each merged group is summed.
     """
-    return _merge_parts(parts, gap_seconds).select(
+    return _as_sessions(_merge_parts(parts, gap_seconds))
+
+
+def _as_sessions(parts: DataFrame) -> DataFrame:
+    return parts.select(
         "user_id",
         epoch_to_timestamp("lo").alias("session_start"),
         epoch_to_timestamp("hi").alias("session_end"),
@@ -254,7 +258,7 @@ def _session_parts(spark: SparkSession, out: str) -> DataFrame:
     return latest.unionByName(batches.where(F.col(BATCH) > upto))
 
 
-def compact_sessions(spark: SparkSession, out: str, gap_seconds: int = 1800) -> None:
+def compact_sessions(spark: SparkSession, out: str, gap_seconds: int = 1800) -> int | None:
     """Store the merged sessions up to the last stored batch as one compaction.
 
     Later reads start from it and merge only newer batches, so the cost of
@@ -263,9 +267,10 @@ def compact_sessions(spark: SparkSession, out: str, gap_seconds: int = 1800) ->
     """
     upto = read_batches(spark, _join(out, "batch_sessions"), _SESSION_PARTS).agg(F.max(BATCH)).first()[0]
     if upto is None:
-        return
+        return None
     merged = _merge_parts(_session_parts(spark, out).where(F.col(BATCH) <= upto), gap_seconds)
     write_batch(merged, _join(out, "compacted"), upto)
+    return upto
 
 
 def session_windows(
@@ -296,5 +301,9 @@ def session_windows(
 
     run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
     if once and compact:
-        compact_sessions(spark, out, gap_seconds)
+        upto = compact_sessions(spark, out, gap_seconds)
+        if upto is not None:
+            # Right after a compaction the current sessions are the compaction itself.
+            current = read_batches(spark, _join(out, "compacted"), _SESSION_PARTS).where(F.col(BATCH) == upto)
+            return _as_sessions(current)
     return merge_local_sessions(_session_parts(spark, out), gap_seconds)
