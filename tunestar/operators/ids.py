@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.session import cut_lineage, shuffle_partitions
+from tunestar.session import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -33,12 +33,13 @@ def assign_dense_ids(
     identical rows take consecutive ids in either order, so the ids are the
     same on every run.  Ascending columns sort nulls first.
     """
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     data_cols = df.columns
+    # Without a fixed count, adaptive execution may merge neighbouring ranges;
+    # a merged partition is still one contiguous range, read in order.
+    ranged = df.repartitionByRange(*keys) if partitions is None else df.repartitionByRange(partitions, *keys)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pos", F.monotonically_increasing_id())
     )
