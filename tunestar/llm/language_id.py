@@ -31,7 +31,8 @@ CACHED_WORDS = 200_000
 
 def letters_of(word: str) -> str:
     """The word's letters in lower case."""
-    return "".join(c for c in word.lower() if c.isalpha())
+    word = word.lower()
+    return word if word.isalpha() else "".join(c for c in word if c.isalpha())
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -41,7 +42,10 @@ def grams_of(word: str, n: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies per language of words (under 0) and of n-grams (under n)."""
+    """Log frequencies per language, a row of ``weights`` for each known word and n-gram.
+
+    ``rows[0]`` finds the row of a word, ``rows[n]`` that of an n-gram.
+    """
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.languages = sorted({lang for lang, _, _ in counts})
@@ -55,20 +59,34 @@ class LanguageModel:
             for size in range(1, LONGEST + 1):
                 for gram in grams_of(word, size):
                     tables[size][gram][column[lang]] += n
-        self.tables: list[dict[str, np.ndarray]] = []
+        self.rows: list[dict[str, int]] = []
+        weights = [np.zeros((1, len(self.languages)))]  # row 0: what is unknown even by its letters
         for table in tables:
             total = sum(table.values(), np.zeros(len(self.languages))) + len(table) + 1
-            self.tables.append({key: np.log((value + 0.5) / total).astype(np.float32) for key, value in table.items()})
-
-    def score(self, word: str) -> np.ndarray:
-        """Log weight of a word, given as its letters, for each language."""
-        if word in self.tables[0]:
-            return self.tables[0][word]
+            first = sum(map(len, weights))
+            self.rows.append({key: first + i for i, key in enumerate(table)})
+            if table:
+                weights.append(np.log((np.array(list(table.values())) + 0.5) / total))
+        self.weights = np.concatenate(weights).astype(np.float32)
+
+    def rows_of(self, word: str) -> list[int]:
+        """Rows that speak for a word, given as its letters: its own, or those of its longest known n-grams."""
+        known = self.rows[0].get(word)
+        if known is not None:
+            return [known]
         for size in range(LONGEST, 0, -1):
-            known = [self.tables[size][gram] for gram in grams_of(word, size) if gram in self.tables[size]]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            rows = self.rows[size]
+            found = [rows[gram] for gram in grams_of(word, size) if gram in rows]
+            if found:
+                return found
+        return [0]
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Log weight of each word for each language."""
+        rows = [self.rows_of(word) for word in words]
+        sizes = np.array([len(r) for r in rows])
+        together = np.add.reduceat(self.weights[[row for r in rows for row in r]], np.cumsum(sizes) - sizes)
+        return together / sizes[:, None]
 
 
 def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
@@ -110,15 +128,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     if len(distinct) > len(scores):
                         scores = np.zeros((len(distinct), scores.shape[1]), np.float32)
                 data = words.data.tobytes()
-                at = np.empty(len(distinct), np.int64)
-                for i, (h, f) in enumerate(zip(distinct.tolist(), first.tolist(), strict=True)):
-                    row = rows.get(h)
-                    if row is None:
-                        row = rows[h] = len(rows)
-                        word = letters_of(data[words.start[f] : words.end[f]].decode())
-                        scores[row, :-1] = model.score(word) if word else 0
-                        scores[row, -1] = bool(word)
-                    at[i] = row
+                new = [(h, f) for h, f in zip(distinct.tolist(), first.tolist(), strict=True) if h not in rows]
+                if new:
+                    spelled = [letters_of(data[words.start[f] : words.end[f]].decode()) for _, f in new]
+                    lettered = np.array([bool(word) for word in spelled])
+                    added = slice(len(rows), len(rows) + len(new))
+                    scores[added, :-1] = model.scores(spelled) * lettered[:, None]
+                    scores[added, -1] = lettered
+                    rows.update((h, added.start + i) for i, (h, _) in enumerate(new))
+                at = np.fromiter((rows[h] for h in distinct.tolist()), np.int64, len(distinct))
                 sums = np.zeros((words.texts, scores.shape[1]))
                 by_word = scores[at[place]]
                 for column in range(sums.shape[1]):
