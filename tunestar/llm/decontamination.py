@@ -3,7 +3,9 @@
 An item may differ from a passage by a budget of edits.  Cut into one piece
 more than the budget, at least one of its pieces must occur unchanged.  One
 automaton finds all pieces of a block of items in a single pass over a text;
-around each hit Myers' bit-parallel algorithm computes the edit distance.
+around each hit Myers' bit-parallel algorithm computes the edit distance, first
+for a few pieces around the hit and then for the item.  (Of all runs of four
+pieces, one must have less than four edits and hold an unchanged piece.)
 
 Texts are compared as lower-case words with single spaces between them.
 """
@@ -24,13 +26,20 @@ from tunestar.llm.corpus import documents
 CHARS_PER_EDIT = 12
 MIN_CHARS = 24  # a shorter item counts only where it is the whole text
 BLOCK_ITEMS = 20_000
+RUN_PIECES = 4
 
 _BETWEEN_WORDS = re.compile(r"[\W_]+")
+_WIDE_MARKS = re.compile("[\x80-\xbf\u2000-\u2bff\u3000-\u303f\uff00-\uff0f]")
+_ASCII_MARKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def plain(text: str | None) -> str:
-    """The text's words in lower case, joined by single spaces."""
-    return _BETWEEN_WORDS.sub(" ", text.lower()).strip() if text else ""
+    """The text's words in lower case, joined by single spaces; punctuation marks are no part of words."""
+    if not text:
+        return ""
+    if _WIDE_MARKS.search(text):
+        return _BETWEEN_WORDS.sub(" ", text.lower()).strip()
+    return b" ".join(text.lower().encode().translate(_ASCII_MARKS).split()).decode()
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -62,14 +71,17 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str]], chars_per_edit: int = CHARS_PER_EDIT):
         self.items = [(key, text, len(text) // chars_per_edit) for key, text in ((k, plain(t)) for k, t in items) if text]
         self.short: dict[str, list[int]] = {}
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple[int, int, int, int, int]]] = {}
         for i, (_, text, budget) in enumerate(self.items):
             if len(text) < MIN_CHARS:
                 self.short.setdefault(text, []).append(i)
                 continue
             cuts = [len(text) * p // (budget + 1) for p in range(budget + 2)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                pieces.setdefault(text[start:end], []).append((i, end))
+            for p in range(budget + 1):
+                first = p - p % RUN_PIECES
+                last = min(first + RUN_PIECES, budget + 1)
+                place = (i, cuts[p + 1], cuts[first], cuts[last], last - first - 1)
+                pieces.setdefault(text[cuts[p] : cuts[p + 1]], []).append(place)
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.pieces.add_word(piece, places)
@@ -84,11 +96,14 @@ class ItemIndex:
         if not len(self.pieces) or not text:
             return found
         for end, places in self.pieces.iter(text):
-            for i, piece_end in places:
+            for i, piece_end, run_start, run_end, run_budget in places:
                 _, item, budget = self.items[i]
                 start = end + 1 - piece_end  # where the item would start without edits before the piece
                 if found.get(i) == 0 or checked.get(i) == start:
                     continue
+                near = text[max(0, start + run_start - run_budget) : max(0, start + run_end + run_budget)]
+                if edit_distance_within(item[run_start:run_end], near) > run_budget:
+                    continue
                 checked[i] = start
                 distance = edit_distance_within(item, text[max(0, start - budget) : start + len(item) + budget])
                 if distance <= min(budget, found.get(i, budget)):
