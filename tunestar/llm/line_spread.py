@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.corpus import documents, words_of
+from tunestar.session import scratch_path
 
 MIN_SITES = 10
 MIN_WORDS = 3
@@ -32,11 +33,9 @@ def lines_of(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.coalesce(F.col("source"), F.lit("")).alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("place", "words"),
-    )
-    return rows.where(F.size(words_of(F.col("words"))) >= min_words).select(
-        "doc_id", "text_hash", "site", "place", F.xxhash64(F.trim("words"), F.length("words")).alias("line")
+        F.posexplode(F.split("text", "\n")).alias("place", "line"),
     )
+    return rows.where(F.size(words_of(F.col("line"))) >= min_words).withColumn("line", F.xxhash64(F.trim("line")))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -64,7 +63,10 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_wor
     Every row of ``docs`` comes back.  Null texts stay null, a null source is
     one site of its own, and lines keep their order.
     """
-    lines = lines_of(docs, min_words)
+    # read several times below, and far smaller than the texts
+    path = scratch_path(docs.sparkSession, "lines")
+    lines_of(docs, min_words).write.parquet(path)
+    lines = docs.sparkSession.read.parquet(path)
     repeated = (
         lines.join(widespread_lines(lines, min_sites), "line")
         .where(F.struct("doc_id", "text_hash", "place") != F.col("first"))
