@@ -91,8 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     ).withColumn("n_words", F.size("words").cast("long"))
-    return with_repeated_words(parts).select(
-        "doc_id",
+    measured = F.struct(
         "n_words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -102,6 +101,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.regexp_count("text", F.lit(rf"(?i)\b(?:{'|'.join(ABUSIVE)})\b")).cast("long").alias("n_abusive"),
     )
+    # as generated columns, so that a filter on a measurement does not repeat the work that led to it
+    return with_repeated_words(parts).select("doc_id", F.inline(F.array(measured)))
 
 
 def ledger(docs: DataFrame) -> DataFrame:
@@ -141,14 +142,9 @@ def ablations(entries: DataFrame, version: str = "v2") -> DataFrame:
 
 
 def reject_low_quality(docs: DataFrame, version: str = "v2") -> DataFrame:
-    """The documents that the policy keeps, with all their columns.
-
-    Every row is judged by its own text, also where ids repeat.
-    """
-    keyed = docs.withColumn("_text_key", F.struct("doc_id", F.xxhash64("text"), F.length("text")))
-    judged = apply_policy(ledger(keyed.select(F.col("_text_key").alias("doc_id"), "text")), version)
-    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_text_key")).distinct()
-    return keyed.join(rejected, "_text_key", "left_anti").drop("_text_key")
+    """The rows of ``docs`` that the policy keeps, with all their columns."""
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")  # the whole row stands in for its id
+    return apply_policy(ledger(rows), version).where("kept").select("doc_id.*")
 
 
 def quality_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
