@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
-from tunestar.sources import raw_json
+from tunestar.sources import files, raw_json
 from tunestar.specs import STG_EVENTS, STG_SONGS
 
 _WS = re.compile(r"[ \t\n\x0b\f\r]*")
@@ -181,3 +181,28 @@ def test_key_drift_matches_python_reading(spark, sf001):
     df = spark.createDataFrame(rows, "path string, line_no int, line string")
     got = {(r.key_name, r.kind): (r.lines, r.first_path) for r in raw_json.log_key_drift(df).collect()}
     assert got == {k: (len(v), min(v)) for k, v in want.items()}
+
+
+@pytest.mark.parametrize(
+    ("line", "reason"),
+    [
+        ('{"ts": 1}] junk', "not_json"),
+        ('{"ts": 1}, {"ts": 2}', "not_json"),
+        ('{"ts": 1},11', "not_json"),  # ends with its own length
+        ('{"ts": 1} {"ts": 2}', "not_json"),
+        ('{"ts": 1, "ts": 2}', None),  # the last of a repeated key counts
+        ('  {"ts": 2}  ', None),
+    ],
+)
+def test_exactly_one_object_per_line(spark, line, reason):
+    parsed = raw_json.parse_log_lines(spark.createDataFrame([("f", 1, line)], "path string, line_no int, line string"))
+    row = parsed.first()
+    assert row["_reason"] == reason
+    assert row["ts"] == (None if reason else 2)
+
+
+def test_file_cut_off_inside_a_letter_is_set_aside(spark, tmp_path):
+    (tmp_path / "good.json").write_text('{"song_id": "S1", "title": "é"}', encoding="utf-8")
+    (tmp_path / "cut.json").write_bytes('{"title": "é'.encode()[:-1])
+    parsed = raw_json.parse_song_bodies(files.read_song_bodies(spark, str(tmp_path)))
+    assert {r["path"].rsplit("/", 1)[1]: r["_reason"] for r in parsed.collect()} == {"good.json": None, "cut.json": "not_json"}

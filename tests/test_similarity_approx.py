@@ -81,16 +81,17 @@ def test_heavy_hitters_bounds(events):
         assert abs(est - counts[song]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_tiny_summaries(spark, events):
+def test_heavy_hitters_with_few_counters(spark, events):
     # With few counters per partition the merge step is exercised hard.
-    got = {r.song: r.plays_estimate for r in approximate.approx_top_songs(events.repartition(7), k=20, report_share=0.03).collect()}
+    few = approximate.approx_top_songs(events.repartition(7), counters=200, report_share=0.03)
+    got = {r.song: r.plays_estimate for r in few.collect()}
     counts = {
         r.song: r.c
         for r in events.where("page = 'NextSong' AND song IS NOT NULL").groupBy("song").agg(F.count("*").alias("c")).collect()
     }
     n = sum(counts.values())
     for song, est in got.items():
-        assert counts[song] - n / 21 <= est <= counts[song]
+        assert abs(est - counts[song]) <= n / 21
 
 
 def test_listeners_per_song(spark, sf001):

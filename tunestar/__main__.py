@@ -9,6 +9,7 @@ spark-submit; the job prints its report and exits non-zero on failure.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,11 +24,19 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("log_location", help="Parquet table of log lines, or a folder of JSON-lines files")
     etl.add_argument("song_location", help="Parquet table of catalog files, or a folder of JSON files")
     etl.add_argument("warehouse_location", help="folder for the warehouse tables")
+    etl.add_argument("--append", action="store_true", help="add to the tables instead of resetting them first")
+    etl.add_argument("--log-paths", help='JSON file {"jsonpaths": [...]} with one path per column of stg_events')
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tunestar-{args.command}").getOrCreate()
     try:
-        report = pipeline.run_etl(spark, args.log_location, args.song_location, args.warehouse_location)
+        paths = None
+        if args.log_paths:
+            mapping = spark.read.text(args.log_paths, wholetext=True).first()
+            paths = json.loads(mapping.value)["jsonpaths"]
+        report = pipeline.run_etl(
+            spark, args.log_location, args.song_location, args.warehouse_location, paths, reset=not args.append
+        )
         for row in report.collect():
             print(f"{row.table_name}\t{row.row_count}")
         return 0

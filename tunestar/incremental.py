@@ -185,12 +185,12 @@ def incremental_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.run(tables.log_files(spark, source_dir))
 
 
-def upsert_users_by_file(spark: SparkSession, source_dir: str, files_per_merge: int = 7) -> DataFrame:
-    """Merge the event log into a new users store, a few log files per merge, in path order."""
+def upsert_users_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the event log into a new users store, one log file at a time, in path order."""
     events = tables.listen_events(spark, source_dir)
     store = UsersStore(spark, scratch_path(spark, "users"))
     # The list of log files is the arrival schedule: one name per daily file.
     names = [r[0] for r in events.select("log_file").distinct().orderBy("log_file").collect()]
-    for i in range(0, len(names), files_per_merge):
-        store.merge(events.where(F.col("log_file").isin(names[i : i + files_per_merge])))
+    for name in names:
+        store.merge(events.where(F.col("log_file") == name))
     return store.users()

@@ -16,11 +16,6 @@ def filter_plays(events: DataFrame, page: str = PLAY_PAGE) -> DataFrame:
     return events.where(F.col("page") == F.lit(page))
 
 
-def filter_known_users(events: DataFrame) -> DataFrame:
-    """Plays that carry a user id."""
-    return filter_plays(events).where(F.col("userId").isNotNull())
-
-
 def match_catalog(plays: DataFrame, songs: DataFrame, scale: int = 0) -> DataFrame:
     """Left join of plays to the songs dimension on title and whole seconds.
 

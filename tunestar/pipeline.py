@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tunestar.plans import quality, star
 from tunestar.sources import files, raw_json, tables
 from tunestar.specs import BY_NAME, STG_EVENTS, STG_SONGS
-from tunestar.warehouse import Warehouse
+from tunestar.warehouse import BUILD_LOG, QUARANTINE_LOG, QUARANTINE_SONGS, Warehouse
 
 STAR_ORDER = ("time", "artists", "songs", "users", "songplays")
 ALL_TABLES = ("stg_events", "stg_songs", *STAR_ORDER)
-BUILD_LOG = "build_log"
-QUARANTINE_LOG = "quarantine_log_lines"
-QUARANTINE_SONGS = "quarantine_song_files"
+#: Required columns that the catalog's raw files may lack; their nulls are reported but stop no build.
+MAY_BE_NULL = {"songs": {"year"}}
 
 
 # ---------------------------------------------------------------- staging
@@ -72,18 +71,20 @@ def stage_typed(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
 
 
 def _check_before_write(name: str, df: DataFrame) -> None:
-    """Stop before writing a star table that has over-width text.
+    """Stop before writing a dimension with over-width text or a null in a required column.
 
-    Nulls in the fact's required columns are stopped earlier by
-    ``validate_plays``.  Nulls in a dimension's required columns (a catalog
-    file without ``year``, say) are left to the quality report: the
-    dimension keeps every distinct record it was given.
+    The columns in ``MAY_BE_NULL`` are left to the quality report.  The fact
+    is checked where it is built.
     """
     spec = BY_NAME[name]
-    if not spec.widths():
-        return
-    over = quality.width_counts(df, name, spec.widths()).where(F.col("over_count") > 0)
-    failed = [f"{r.column_name} over width {r.width}: {r.over_count}" for r in over.collect()]
+    failed = []
+    required = [c for c in spec.required() if c not in MAY_BE_NULL.get(name, ())]
+    if required:
+        nulls = quality.null_counts(df, name, required).where(F.col("null_count") > 0)
+        failed += [f"{r.column_name} null: {r.null_count}" for r in nulls.collect()]
+    if spec.widths():
+        over = quality.width_counts(df, name, spec.widths()).where(F.col("over_count") > 0)
+        failed += [f"{r.column_name} over width {r.width}: {r.over_count}" for r in over.collect()]
     if failed:
         raise quality.CheckFailed(f"{name}: " + "; ".join(failed))
 
@@ -139,7 +140,7 @@ def resume_star(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFra
     """
     recorded: dict[str, int] = {}
     if wh.exists(BUILD_LOG):
-        for r in wh.table(BUILD_LOG).collect():
+        for r in wh.table(BUILD_LOG).orderBy("recorded_at").collect():  # the latest build counts
             recorded[r.table_name] = r.row_count
     rebuilding = False
     for name in STAR_ORDER:
@@ -160,14 +161,19 @@ def run_etl(
     song_location: str,
     warehouse_location: str,
     log_paths: list[str] | None = None,
+    reset: bool = True,
 ) -> DataFrame:
     """Reset the warehouse, load both raw sources, build the star and check it.
 
+    Without ``reset`` the new rows are added to what the tables hold.
     Returns one row per table with its final row count.  Any failure
     reaches the caller; tables after the failing step are not written.
     """
     wh = Warehouse(spark, warehouse_location)
-    wh.reset()
+    if reset:
+        wh.reset()
+    else:
+        wh.create_all()
     load_staging(
         wh, files.read_log_lines(spark, log_location), files.read_song_bodies(spark, song_location), log_paths
     )

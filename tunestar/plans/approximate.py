@@ -6,16 +6,13 @@ heavy hitters.
   relative standard error near 0.8%, so 5% is over six standard errors;
 * play-length quantiles use Spark's quantile summary with accuracy 10,000,
   a rank error of at most n/10,000;
-* heavy song titles use Misra-Gries summaries: each partition keeps at
-  most ``k`` counters, summaries merge by adding counters and cutting at the
-  (k+1)-th largest, and every estimate is below the true count by at most
-  N/(k+1).
+* heavy song titles use Spark's frequent-items sketch (``approx_top_k``),
+  which keeps a bounded number of titles and merges per partition.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import epoch_to_date
@@ -46,45 +43,19 @@ def approx_play_length_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99))
     )
 
 
-def _misra_gries(k: int):
-    def summarise(batches):
-        counters: dict[str, int] = {}
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            for song, c in pdf["song"].value_counts().items():
-                counters[song] = counters.get(song, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {s: c - cut for s, c in counters.items() if c > cut}
-        out = pd.DataFrame({"song": list(counters), "count": list(counters.values())}, dtype=object)
-        out["count"] = out["count"].astype("int64")
-        out["n"] = 0
-        yield out
-        yield pd.DataFrame({"song": [None], "count": [0], "n": [n]}).astype({"count": "int64", "n": "int64"})
-
-    return summarise
-
-
-def approx_top_songs(events: DataFrame, k: int = 2000, report_share: float = 0.003) -> DataFrame:
-    """Song titles played at least ``report_share`` of N times by their summary count.
-
-    With k counters the undercount is at most N/(k+1); k = 2000 keeps it
-    under 0.0005 N, so every song above 0.005 N is reported and none below
-    0.001 N is.
+def approx_top_songs(events: DataFrame, counters: int = 10_000, report_share: float = 0.003) -> DataFrame:
+    """Song titles with at least ``report_share`` of all plays, by a frequent-items sketch.
+
+    The sketch keeps ``counters`` titles in bounded memory and merges per
+    partition.  Its error is a small multiple of N / counters, far below the
+    distance between the share reported and the shares it must tell apart.
     """
-    plays = filter_plays(events).where(F.col("song").isNotNull()).select("song")
-    parts = plays.mapInPandas(_misra_gries(k), "song string, count long, n long")
-    # At most k counters per partition survive, plus one total row each:
-    # a bounded table, merged and ordered in one pass.
-    merged = parts.groupBy("song").agg(F.sum("count").alias("c"), F.sum("n").alias("n"))
-    whole = Window.partitionBy()
-    with_total = merged.withColumn("N", F.sum("n").over(whole)).where(F.col("song").isNotNull())
-    ordered = with_total.withColumn("_pos", F.row_number().over(Window.orderBy(F.col("c").desc(), F.col("song"))))
-    cut = F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("c"))).over(whole), F.lit(0))
-    est = ordered.select("song", "N", (F.col("c") - cut).alias("est"))
-    return est.where((F.col("est") > 0) & (F.col("est") >= F.col("N") * report_share)).select(
-        "song", F.col("est").cast("double").alias("plays_estimate")
+    plays = filter_plays(events).where(F.col("song").isNotNull())
+    most = min(1000, counters)
+    summary = plays.agg(F.expr(f"approx_top_k(song, {most}, {counters})").alias("top"), F.count("*").alias("n"))
+    top = summary.select("n", F.explode("top").alias("t")).select("n", "t.item", "t.count")
+    return top.where(F.col("count") >= F.col("n") * report_share).select(
+        F.col("item").alias("song"), F.col("count").cast("double").alias("plays_estimate")
     )
 
 

@@ -65,7 +65,7 @@ def _assign(cols: list[str], centers: list[list[float]]) -> Column:
 
 
 def lloyd_fixed_point(
-    features: DataFrame, cols: list[str], k: int = 4, seed: int = 7, max_iter: int = 200
+    features: DataFrame, cols: list[str], k: int = 4, seed: int = 7, max_iter: int = 10_000
 ) -> DataFrame:
     """k-means run until assignments stop changing: each point is nearest its
     own segment's centroid and each centroid is its members' mean.
@@ -98,6 +98,8 @@ def lloyd_fixed_point(
         current = nxt.drop("_prev")
         if changed == 0 and current.select("segment").distinct().count() == k:
             break
+    else:
+        raise RuntimeError(f"segments still changed after {max_iter} rounds; raise max_iter")
     return current.select("user_id", F.col("segment").cast("int").alias("segment"), *cols)
 
 

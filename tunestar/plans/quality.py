@@ -170,13 +170,6 @@ def quality_summary(star_tables: dict[str, DataFrame], staging: dict[str, DataFr
     )
 
 
-def raise_on_blocking(report: DataFrame) -> None:
-    """Raise CheckFailed listing every failed blocking check."""
-    bad = report.where(F.col("blocking") & ~F.col("passed")).collect()
-    if bad:
-        raise CheckFailed("blocking checks failed: " + ", ".join(f"{r.check_name}:{r.table_name}={r.failures}" for r in bad))
-
-
 # ---------------------------------------------------------------- jobs
 
 

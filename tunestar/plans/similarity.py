@@ -64,7 +64,7 @@ def session_song_pairs(events: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "song_a", "song_b", "sessions")
 
 
-def artist_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200) -> DataFrame:
+def artist_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 10_000) -> DataFrame:
     """PageRank of artists in the weighted graph of shared listeners.
 
     score(a) = (1-d)/A + d * (sum over neighbours b of score(b) w(a,b)/W(b)
@@ -107,6 +107,8 @@ def artist_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12, ma
         scores = new.drop("_old")
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still changed by {change} after {max_iter} rounds; raise max_iter")
     # One row per artist: the final ranking is a single ordered pass over a node-sized table.
     w = Window.orderBy(F.col("score").desc(), F.col("artist"))
     return scores.select("artist", "score", F.row_number().over(w).cast("int").alias("rank"))

@@ -137,25 +137,11 @@ def fact_rows(events: DataFrame, songs: DataFrame, scale: int = 0) -> DataFrame:
     )
 
 
-def play_violations(events: DataFrame) -> DataFrame:
-    """One row counting the plays that would break the fact's declared columns."""
-    plays = filter_plays(events)
-    widths = dict(SONGPLAYS.widths())
-    return plays.agg(
-        F.count_if(F.col("ts").isNull()).alias("null_ts"),
-        F.count_if(F.col("userId").isNull()).alias("null_user_id"),
-        F.count_if(F.col("sessionId").isNull()).alias("null_session_id"),
-        F.count_if(byte_length("location") > widths["location"]).alias("long_location"),
-        F.count_if(byte_length("userAgent") > widths["user_agent"]).alias("long_user_agent"),
-    )
-
-
 def fact_violations(fact: DataFrame) -> dict[str, int]:
     """Counts of fact rows breaking a required column or a declared width.
 
-    Every play gives at least one fact row, so this finds exactly the plays
-    ``play_violations`` finds; it runs on the materialised fact, sparing a
-    second scan of the event log.
+    Every play gives at least one fact row, so the materialised fact shows
+    every such play and spares a second scan of the event log.
     """
     aggs = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in SONGPLAYS.required()]
     aggs += [F.count_if(byte_length(c) > w).alias(f"long_{c}") for c, w in SONGPLAYS.widths()]
@@ -163,14 +149,6 @@ def fact_violations(fact: DataFrame) -> dict[str, int]:
     return {k: v for k, v in row.asDict().items() if v}
 
 
-def validate_plays(events: DataFrame) -> None:
-    """Raise BuildError when any play lacks a required value or is over width."""
-    row = play_violations(events).first()
-    bad = {k: v for k, v in row.asDict().items() if v}
-    if bad:
-        raise BuildError(f"songplays cannot be built: {bad}")
-
-
 FACT_ORDER = ["start_time", "user_id", "session_id", "level", "song_id", "artist_id", "location", "user_agent"]
 
 

@@ -21,6 +21,9 @@ def _is_table(location: str) -> bool:
 def _whole_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file with its text decoded as UTF-8, empty files included.
 
+    Bytes that are no UTF-8, as in a file cut off inside a letter, become the
+    replacement character, so one damaged file does not stop the others.
+
     File scans skip zero-length files, so the file index's listing (which
     the driver holds for any file scan) adds them back with an empty body.
     """
@@ -28,7 +31,7 @@ def _whole_files(spark: SparkSession, location: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(location)
-        .select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("body"))
+        .select(F.col("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
     )
     listed = spark.createDataFrame([(p,) for p in scanned.inputFiles()], "path string").select(
         # The listing writes an empty authority ("file:///x") where scanned rows write "file:/x".

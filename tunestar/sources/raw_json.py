@@ -57,12 +57,15 @@ def parse_documents(
         raise ValueError(f"{len(paths)} JSON paths for {len(spec.columns)} columns of {spec.name}")
     keep_cols = [F.col(k) for k in keep]
     text = F.col(text_col)
-    # Wrapping in [ ] makes the parser see the whole text, so trailing
-    # content after the first value makes the document invalid.
+    # Of a repeated key the last value counts, as in most JSON readers.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  So the text is the first element
+    # of a list that ends with the text's length: only if nothing but one value
+    # stands before the length is it found as the second and last element.
     parsed = df.select(
         *keep_cols,
         text.alias("_text"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]"))).alias("_doc"),
     )
     docs = parsed.select(
         *keep_cols,
@@ -70,7 +73,8 @@ def parse_documents(
         (
             F.col("_text").rlike(r"^\s*\{")
             & F.col("_doc").isNotNull()
-            & F.try_variant_get("_doc", "$[1]", "variant").isNull()
+            & F.coalesce(F.try_variant_get("_doc", "$[1]", "int") == F.length("_text"), F.lit(False))
+            & F.try_variant_get("_doc", "$[2]", "variant").isNull()
         ).alias("_object"),
         F.try_variant_get("_doc", "$[0]", "variant").alias("_obj"),
     )

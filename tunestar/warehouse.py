@@ -18,13 +18,21 @@ results by column position, and stores each table in its declared layout:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.session import scratch_path, shuffle_partitions
 from tunestar.specs import BY_NAME, CREATE_ORDER, DROP_ORDER, TableSpec
 
 
+#: Tables beside the declared ones that describe one load or build.
+BUILD_LOG = "build_log"
+QUARANTINE_LOG = "quarantine_log_lines"
+QUARANTINE_SONGS = "quarantine_song_files"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None):
         self.spark = spark
@@ -62,14 +70,33 @@ class Warehouse:
             layout = (
                 f" CLUSTERED BY (`{spec.distribute_by}`) SORTED BY (`{spec.sort_by}`) INTO {self.buckets} BUCKETS"
             )
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl}) USING parquet{layout}")
+        self._create(spec.name, spec.ddl, layout)
+
+    def _create(self, name: str, ddl: str, layout: str = "") -> None:
+        """Create a table, in a new folder when an earlier application left files in the usual one.
+
+        A catalog that ends with its application forgets its tables but not
+        their files.  Those files stay: only their owner can tell their worth.
+        """
+        statement = f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet{layout}"
+        try:
+            self.spark.sql(statement)
+        except PySparkException as exc:
+            if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            self.spark.sql(f"{statement} LOCATION '{self.location}/{name}-{uuid.uuid4().hex[:12]}'")
 
     def create_all(self) -> None:
         for spec in CREATE_ORDER:
             self.create(spec)
 
     def reset(self) -> DataFrame:
-        """Drop the seven tables (dependents first), create them empty (parents first)."""
+        """Drop the seven tables (dependents first), create them empty (parents first).
+
+        What earlier loads rejected and earlier builds recorded goes as well.
+        """
+        for name in (BUILD_LOG, QUARANTINE_LOG, QUARANTINE_SONGS):
+            self.drop(name)
         for spec in DROP_ORDER:
             self.drop(spec.name)
         self.create_all()
@@ -99,6 +126,8 @@ class Warehouse:
 
     def save(self, name: str, df: DataFrame, mode: str = "append") -> None:
         """Write an undeclared table (quarantine, reports) by name."""
+        if not self.exists(name):
+            self._create(name, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema))
         df.write.mode(mode).format("parquet").saveAsTable(self.qualified(name))
 
     # ------------------------------------------------------------ reports
