@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_rows
 from tunestar import pipeline
-from tunestar.plans import activity, analytics, catalog, quality, similarity, star
+from tunestar.plans import activity, analytics, catalog, quality, similarity, star, tracks
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tunestar" / "plans" / "sql"
 
@@ -57,6 +57,7 @@ JOBS = {
     "user_artist_affinity": activity.user_artist_affinity_job,
     "duplicate_events": activity.duplicate_events_job,
     "late_events": activity.late_events_job,
+    "match_played_songs": tracks.match_played_songs_job,
     "match_rate_by_day": catalog.match_rate_by_day_job,
     "unmatched_plays": catalog.unmatched_plays_job,
     "catalog_artist_conflicts": catalog.catalog_artist_conflicts_job,

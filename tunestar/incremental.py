@@ -150,8 +150,14 @@ class UsersStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = _join(self.root, "versions")
+        self._version: int | None = None  # the store has one writer, so it reads the log only once
 
     def current_version(self) -> int:
+        if self._version is None:
+            self._version = self._logged_version()
+        return self._version
+
+    def _logged_version(self) -> int:
         log = _read_or_empty(self.spark, self.log_dir, "version long")
         v = log.agg(F.max("version")).first()[0]
         return -1 if v is None else int(v)
@@ -167,7 +173,8 @@ class UsersStore:
         v = self.current_version() + 1
         merged = latest_play_per_user(self.state().unionByName(plays_as_user_rows(events)))
         merged.write.mode("overwrite").parquet(_join(self.root, f"v{v:08d}"))
-        self.spark.createDataFrame([(v,)], "version long").write.mode("append").parquet(self.log_dir)
+        self.spark.createDataFrame([(v,)], "version long").coalesce(1).write.mode("append").parquet(self.log_dir)
+        self._version = v
         return v
 
     def users(self) -> DataFrame:
