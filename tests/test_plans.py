@@ -20,9 +20,9 @@ PLANS.update(
 )
 
 # Queries whose single-partition step runs over a bounded table: one row per
-# date of the span, per partition, or a global total.
+# date of the span, per partition (a count or a sketch of fixed size), or a global total.
 BOUNDED_SINGLE_TASK = {
-    "active_listeners", "assign_play_ids", "calendar_dim",
+    "active_listeners", "approx_top_songs", "assign_play_ids", "calendar_dim",
     "check_fact_not_empty", "check_required_columns", "check_string_widths", "check_unique_keys",
     "upgrade_funnel", "top_songs", "top_artists", "session_song_pairs",
 }
