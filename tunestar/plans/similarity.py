@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators.ids import assign_dense_ids
 from tunestar.operators.pairs import co_occurrence
 from tunestar.operators.ranking import top_k, top_k_per_group
 from tunestar.operators.relational import filter_plays
@@ -68,50 +69,53 @@ def artist_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12, ma
     """PageRank of artists in the weighted graph of shared listeners.
 
     score(a) = (1-d)/A + d * (sum over neighbours b of score(b) w(a,b)/W(b)
-    + dangling/A), where W(b) is b's total edge weight and ``dangling`` the
-    score of artists without edges.  Iterates to a change below ``tol``.
-    Scores and edges live in DataFrames; the driver reads only two numbers
-    per iteration (the dangling mass and the largest change).
+    + idle/A), where W(b) is b's total edge weight and ``idle`` the score of
+    artists without edges.  Iterates to a change below ``tol``.
+
+    No edge is built.  Artist b passes score(b)/W(b) along each of its
+    listeners to every other artist of that listener, and W(b) is the number
+    of those other artists over all its listeners.  So a round sums the shares
+    per listener and hands each artist the sums of its listeners less its own
+    share: two aggregations over (listener, artist) rows.
     """
-    nodes = filter_plays(events).where(F.col("artist").isNotNull()).select("artist").distinct()
-    nodes = cut_lineage(nodes)
-    n_nodes = nodes.count()
-    if n_nodes == 0:
+    plays = cut_lineage(artist_listeners(events))
+    artists = filter_plays(events).where(F.col("artist").isNotNull()).select("artist").distinct()
+    others = plays.groupBy("userId").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
+    links = cut_lineage(plays.join(others, "userId"))
+    weights = links.groupBy("artist").agg(F.sum("others").alias("weight"), F.count("*").alias("listeners"))
+    scores = cut_lineage(artists.join(weights, "artist", "left"))
+    links = links.select("userId", "artist")
+    n, linked = scores.agg(F.count("*"), F.count("weight")).first()
+    if n == 0:
         return events.sparkSession.createDataFrame([], "artist string, score double, rank int")
-    edges = shared_listeners(events).select(F.col("artist").alias("dst"), F.col("other_artist").alias("src"), "shared")
-    out_w = edges.groupBy("src").agg(F.sum("shared").alias("w_out"))
-    edges = cut_lineage(
-        edges.join(out_w, "src").select("src", "dst", (F.col("shared") / F.col("w_out")).alias("p"))
-    )
-    has_edges = out_w.select(F.col("src").alias("artist"), F.lit(True).alias("_linked"))
-    scores = cut_lineage(
-        nodes.join(has_edges, "artist", "left").select(
-            "artist", F.coalesce("_linked", F.lit(False)).alias("linked"), F.lit(1.0 / n_nodes).alias("score")
-        )
-    )
-    base = (1.0 - damping) / n_nodes
+    scores = scores.withColumn("score", F.lit(1.0 / n))
+    idle_score = 1.0 / n  # artists without edges all have the same score
+    share = F.col("score") / F.col("weight")
     for _ in range(max_iter):
-        dangling = scores.where(~F.col("linked")).agg(F.sum("score")).first()[0] or 0.0
-        spread = edges.join(scores.select(F.col("artist").alias("src"), F.col("score").alias("s")), "src")
-        incoming = spread.groupBy(F.col("dst").alias("artist")).agg(F.sum(F.col("s") * F.col("p")).alias("inc"))
-        new = scores.join(incoming, "artist", "left").select(
-            "artist",
-            "linked",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inc", F.lit(0.0)) + F.lit(dangling / n_nodes))).alias(
-                "score"
-            ),
-            F.col("score").alias("_old"),
+        idle_score_next = (1.0 - damping) / n + damping * (n - linked) * idle_score / n
+        shares = links.join(scores.select("artist", share.alias("share")), "artist")
+        passed = shares.groupBy("userId").agg(F.sum("share").alias("passed"))
+        received = links.join(passed, "userId").groupBy("artist").agg(F.sum("passed").alias("received"))
+        new = cut_lineage(
+            scores.join(received, "artist", "left").select(
+                "artist",
+                "weight",
+                "listeners",
+                F.coalesce(
+                    F.lit(idle_score_next) + damping * (F.col("received") - F.col("listeners") * share),
+                    F.lit(idle_score_next),
+                ).alias("score"),
+                F.col("score").alias("_old"),
+            )
         )
-        new = cut_lineage(new)
         change = new.agg(F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        scores = new.drop("_old")
-        if change is not None and change < tol:
+        scores, idle_score = new.drop("_old"), idle_score_next
+        if change < tol:
             break
     else:
         raise RuntimeError(f"scores still changed by {change} after {max_iter} rounds; raise max_iter")
-    # One row per artist: the final ranking is a single ordered pass over a node-sized table.
-    w = Window.orderBy(F.col("score").desc(), F.col("artist"))
-    return scores.select("artist", "score", F.row_number().over(w).cast("int").alias("rank"))
+    ranked = assign_dense_ids(scores.select("artist", "score"), [F.col("score").desc(), "artist"], 1, "rank")
+    return ranked.select("artist", "score", F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- jobs
