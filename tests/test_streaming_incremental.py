@@ -84,6 +84,19 @@ def test_hourly_plays_with_lateness(spark, events):
     assert sum(v for (h, k), v in want.items() if k == "dropped") > 0
 
 
+def test_hourly_plays_do_not_depend_on_batches(spark, sf0001, monkeypatch):
+    """Each landed file holds several log files; batches take 1, 4 or all of the landed files."""
+    events = tables.listen_events(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="tunestar-stream-")
+    events.repartition(12, "log_file").write.parquet(f"{root}/landing")
+    landed = log_stream.read_landing
+    results = []
+    for files in (1, 4, 1000):
+        monkeypatch.setattr(log_stream, "read_landing", lambda s, l, schema, n=files: landed(s, l, schema, n))
+        results.append(_rows(log_stream.hourly_plays(spark, f"{root}/landing", f"{root}/out{files}")))
+    assert results[0] and results[0] == results[1] == results[2]
+
+
 def test_daily_listeners_equal_batch(spark, events):
     root = tempfile.mkdtemp(prefix="tunestar-stream-")
     for landing in _land(events, "log_file", root):

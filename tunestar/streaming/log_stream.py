@@ -5,13 +5,11 @@ and keeps its progress in a checkpoint folder, so a stopped job restarts
 where it left off.  Output is written per micro-batch into a folder named by
 the batch id and overwritten if that batch runs again after a failure: a
 restarted batch replaces its own output, so every file is counted exactly
-once.  State that crosses batches (the latest event time, the listener-days
-already seen) is itself stored per batch and read back from the batches
-before the current one.
+once.  State that crosses batches (the listener-days already seen) is itself
+stored per batch and read back from the batches before the current one.
 
-Files must land in the order of their log file name; one micro-batch may
-take several files, and rules that depend on file order are applied file by
-file inside the batch.
+Rules that depend on the order of the log files go by file name when the
+stored results are read, so no result depends on how files fall into batches.
 """
 
 from __future__ import annotations
@@ -124,33 +122,32 @@ def append_fact(spark: SparkSession, landing: str, songs: DataFrame, out: str, o
 
 def hourly_plays(spark: SparkSession, landing: str, out: str, late_seconds: int = LATE_SECONDS, once: bool = True):
     """Plays per UTC hour; a play more than ``late_seconds`` older than the
-    latest event of all earlier files is dropped (and counted as dropped)."""
-    counts_root, state_root = _join(out, "hourly"), _join(out, "latest")
+    latest event of all earlier log files is dropped (and counted as dropped).
+
+    A batch stores its plays per log file and second, and each log file's
+    latest event.  What is late is decided when the counts are read, by log
+    file name, so the answer is the same however the files were cut into
+    batches and in whichever order they landed.
+    """
+    plays_root, latest_root = _join(out, "plays"), _join(out, "latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, state_root, "max_ts bigint", before=batch_id).agg(F.max("max_ts")).first()[0]
-        per_file = batch.groupBy("log_file").agg(F.max("ts").alias("file_max"))
-        # One row per file of this batch: ordered by file name to find what came earlier.
-        earlier = Window.orderBy("log_file").rowsBetween(Window.unboundedPreceding, -1)
-        limits = per_file.select(
-            "log_file",
-            F.greatest(F.lit(prior).cast("long"), F.max("file_max").over(earlier)).alias("seen_max"),
-        )
-        plays = filter_plays(batch).where(F.col("ts").isNotNull()).join(F.broadcast(limits), "log_file")
-        late = F.coalesce(F.col("ts") < F.col("seen_max") - late_seconds, F.lit(False))
-        counts = plays.groupBy(epoch_hour_start("ts").alias("hour_start")).agg(
-            F.count_if(~late).alias("plays"), F.count_if(late).alias("dropped_late")
-        )
-        write_batch(counts, counts_root, batch_id)
-        latest = per_file.agg(F.max("file_max").alias("m")).select(
-            F.greatest(F.col("m"), F.lit(prior).cast("long")).alias("max_ts")
-        )
-        write_batch(latest, state_root, batch_id)
+        timed = batch.where(F.col("ts").isNotNull())
+        write_batch(filter_plays(timed).groupBy("log_file", "ts").agg(F.count("*").alias("n")), plays_root, batch_id)
+        write_batch(timed.groupBy("log_file").agg(F.max("ts").alias("latest")), latest_root, batch_id)
 
     run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
-    stored = read_batches(spark, counts_root, "hour_start timestamp_ntz, plays bigint, dropped_late bigint")
-    return stored.groupBy("hour_start").agg(
-        F.sum("plays").cast("long").alias("plays"), F.sum("dropped_late").cast("long").alias("dropped_late")
+    latest = read_batches(spark, latest_root, "log_file string, latest bigint")
+    # One row per log file, in name order.
+    earlier = Window.orderBy("log_file").rowsBetween(Window.unboundedPreceding, -1)
+    limits = latest.groupBy("log_file").agg(F.max("latest").alias("latest")).select(
+        "log_file", F.max("latest").over(earlier).alias("seen")
+    )
+    plays = read_batches(spark, plays_root, "log_file string, ts bigint, n bigint").join(limits, "log_file", "left")
+    late = F.coalesce(F.col("ts") < F.col("seen") - late_seconds, F.lit(False))
+    return plays.groupBy(epoch_hour_start("ts").alias("hour_start")).agg(
+        F.sum(F.when(late, 0).otherwise(F.col("n"))).cast("long").alias("plays"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).cast("long").alias("dropped_late"),
     )
 
 
