@@ -8,6 +8,8 @@ model's parameters (k centroids, a few coefficients).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -165,6 +167,7 @@ def song_recommendations(fact: DataFrame, k: int = 10, rank: int = 16, seed: int
 # ---------------------------------------------------------------- churn risk
 
 CHURN_PAGE = "Cancellation Confirmation"
+DAY = 86400
 _LEAKING_PAGES = ("Cancel", CHURN_PAGE)
 _PAGE_FEATURES = {
     "thumbs_up": "Thumbs Up",
@@ -180,55 +183,66 @@ _PAGE_FEATURES = {
     "logout": "Logout",
 }
 CHURN_FEATURES = [
-    "log_plays", "log_events", "log_sessions", "active_days", "paid_share",
+    "log_plays", "log_events", "log_sessions", "active_share", "recent_share", "idle_days", "paid_share",
     *[f"rate_{k}" for k in _PAGE_FEATURES], "tenure_days",
 ]
 
 
-def churn_features(events: DataFrame) -> DataFrame:
-    """Per listener: activity up to cancellation (or the end), and a churned label."""
-    known = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    churn = known.where(F.col("page") == CHURN_PAGE).groupBy("userId").agg(F.min("ts").alias("churn_ts"))
-    rows = known.join(churn, "userId", "left").where(
-        F.col("churn_ts").isNull() | (F.col("ts") <= F.col("churn_ts"))
-    ).where(~F.col("page").isin(*_LEAKING_PAGES))
+def churn_features(events: DataFrame, first_ts: int, until_ts: int) -> DataFrame:
+    """Per listener seen before ``until_ts``: activity a day since ``first_ts``, whatever came later."""
+    rows = events.where(
+        F.col("userId").isNotNull() & (F.col("ts") < until_ts) & ~F.coalesce("page", F.lit("")).isin(*_LEAKING_PAGES)
+    )
+    days = max((until_ts - first_ts) / DAY, 1.0)
     is_play = F.col("page") == "NextSong"
     aggs = [
         F.count("*").alias("events"),
         F.count_if(is_play).alias("plays"),
         F.count_distinct("sessionId").alias("sessions"),
         F.count_distinct(epoch_to_date("ts")).alias("active_days"),
+        F.count_if(F.col("ts") >= until_ts - 14 * DAY).alias("recent"),
         F.count_if(is_play & (F.col("level") == "paid")).alias("paid_plays"),
         F.min("registration").alias("reg_ms"),
         F.max("ts").alias("last_ts"),
-        F.max(F.col("churn_ts").isNotNull()).alias("churned"),
     ]
     aggs += [F.count_if(F.col("page") == p).alias(k) for k, p in _PAGE_FEATURES.items()]
-    per_user = rows.groupBy(F.col("userId").alias("user_id")).agg(*aggs)
-    cols = [
+    return rows.groupBy(F.col("userId").alias("user_id")).agg(*aggs).select(
         "user_id",
-        F.col("churned"),
-        F.log1p("plays").alias("log_plays"),
-        F.log1p("events").alias("log_events"),
-        F.log1p("sessions").alias("log_sessions"),
-        F.col("active_days").cast("double").alias("active_days"),
+        F.log1p(F.col("plays") / days).alias("log_plays"),
+        F.log1p(F.col("events") / days).alias("log_events"),
+        F.log1p(F.col("sessions") / days).alias("log_sessions"),
+        (F.col("active_days") / days).alias("active_share"),
+        (F.col("recent") / F.col("events")).alias("recent_share"),
+        ((F.lit(until_ts) - F.col("last_ts")) / DAY).alias("idle_days"),
         F.coalesce(F.try_divide("paid_plays", "plays"), F.lit(0.0)).alias("paid_share"),
-        *[F.coalesce(F.try_divide(k, "events"), F.lit(0.0)).alias(f"rate_{k}") for k in _PAGE_FEATURES],
-        F.coalesce((F.col("last_ts") - F.col("reg_ms") / 1000) / 86400, F.lit(0.0)).alias("tenure_days"),
-    ]
-    return per_user.select(*cols)
+        *[(F.col(k) / F.col("events")).alias(f"rate_{k}") for k in _PAGE_FEATURES],
+        F.coalesce((F.lit(until_ts) - F.col("reg_ms") / 1000) / DAY, F.lit(0.0)).alias("tenure_days"),
+    )
+
+
+def _cancellations(events: DataFrame) -> DataFrame:
+    left = events.where((F.col("page") == CHURN_PAGE) & F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    return left.groupBy(F.col("userId").alias("user_id")).agg(F.min("ts").alias("churn_ts"))
+
+
+def churn_examples(events: DataFrame, first_ts: int, until_ts: int) -> DataFrame:
+    """Listeners still there at ``until_ts``: their features before it, and whether they cancelled after it."""
+    known = churn_features(events, first_ts, until_ts).join(_cancellations(events), "user_id", "left")
+    return known.where(F.col("churn_ts").isNull() | (F.col("churn_ts") >= until_ts)).withColumn(
+        "churned", F.col("churn_ts").isNotNull()
+    )
+
+
+def _span(events: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(events.agg(F.min("ts"), F.max("ts")).first())
 
 
 def _churn_pipeline_fit(train: DataFrame):
     assembled = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw").transform(train)
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled).withColumn("_y", F.col("churned").cast("double"))
-    positives = scaled.agg(F.avg("_y")).first()[0] or 0.0
-    # Weigh the rare churners up so both classes count equally.
-    w_pos, w_neg = 0.5 / max(positives, 1e-9), 0.5 / max(1 - positives, 1e-9)
-    weighted = scaled.withColumn("_w", F.when(F.col("_y") == 1.0, F.lit(w_pos)).otherwise(F.lit(w_neg)))
-    lr = LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="_w", regParam=0.05, maxIter=100)
-    return scaler, lr.fit(weighted)
+    lr = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.1, maxIter=100)
+    return scaler, lr.fit(scaled)
 
 
 def _churn_score(features: DataFrame, scaler, model) -> DataFrame:
@@ -237,44 +251,60 @@ def _churn_score(features: DataFrame, scaler, model) -> DataFrame:
     return scored.withColumn("churn_probability", vector_to_array(F.col("probability")).getItem(1))
 
 
-def churn_prediction(events: DataFrame) -> DataFrame:
-    """Churn probability per listener from a logistic model of activity.
+def churn_prediction(events: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Each listener's probability of cancelling within the ``horizon_days`` after the log ends.
 
-    Trained on all listeners, labelled by whether they reached the
-    cancellation confirmation page; features exclude the cancel pages and
-    everything after the cancellation.
+    A logistic model learns from the listeners still there ``horizon_days``
+    before the end: features from before that date, the label from after it.
+    It is then applied to all activity up to the end.  Listeners who have
+    cancelled already are marked ``churned`` and have probability 1.
     """
-    feats = cut_lineage(churn_features(events))
-    labels = {r[0] for r in feats.select("churned").distinct().collect()}
-    if labels != {True, False}:
-        return feats.select("user_id", "churned", F.lit(1.0 if True in labels else 0.0).alias("churn_probability"))
-    scaler, model = _churn_pipeline_fit(feats)
-    scored = _churn_score(feats, scaler, model)
-    return scored.select("user_id", "churned", "churn_probability")
+    first_ts, last_ts = _span(events)
+    if last_ts is None:
+        return events.sparkSession.createDataFrame([], "user_id bigint, churned boolean, churn_probability double")
+    examples = cut_lineage(churn_examples(events, first_ts, last_ts + 1 - horizon_days * DAY))
+    now = churn_features(events, first_ts, last_ts + 1)
+    labels = {r[0] for r in examples.select("churned").distinct().collect()}
+    if labels == {True, False}:
+        scored = _churn_score(now, *_churn_pipeline_fit(examples))
+    else:
+        scored = now.withColumn("churn_probability", F.lit(1.0 if labels == {True} else 0.0))
+    # Whoever has nothing but cancel pages in the log has no features, only the cancellation.
+    return scored.select("user_id", "churn_probability").join(_cancellations(events), "user_id", "full").select(
+        "user_id",
+        F.col("churn_ts").isNotNull().alias("churned"),
+        F.when(F.col("churn_ts").isNotNull(), 1.0).otherwise(F.col("churn_probability")).alias("churn_probability"),
+    )
 
 
-def churn_holdout_auc(events: DataFrame, test_share: float = 0.3, seed: int = 11) -> float:
-    """Area under the ROC curve on listeners held out of training."""
-    feats = cut_lineage(churn_features(events))
-    bucket = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
-    train, test = feats.where(~bucket), feats.where(bucket)
-    scaler, model = _churn_pipeline_fit(train)
-    scored = _churn_score(test, scaler, model).withColumn("_y", F.col("churned").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="_y").evaluate(scored)
+def churn_holdout_auc(events: DataFrame, horizon_days: int = 30, folds: int = 4) -> float:
+    """Area under the ROC curve when each listener is scored by a model that learned from the others."""
+    first_ts, last_ts = _span(events)
+    examples = cut_lineage(churn_examples(events, first_ts, last_ts + 1 - horizon_days * DAY))
+    fold = F.pmod(F.xxhash64("user_id"), F.lit(folds))
+    scored = [
+        _churn_score(examples.where(fold == i), *_churn_pipeline_fit(examples.where(fold != i)))
+        .select("churn_probability", F.col("churned").cast("double").alias("_y"))
+        for i in range(folds)
+    ]
+    return BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="_y").evaluate(
+        reduce(DataFrame.unionByName, scored)
+    )
 
 
 # ---------------------------------------------------------------- play forecast
 
 
 def song_play_forecast(
-    fact: DataFrame, history_days: int = 28, horizon_days: int = 7, min_daily_plays: float = 1.0
+    fact: DataFrame, half_life_days: float = 28.0, horizon_days: int = 7, min_daily_plays: float = 1.0
 ) -> DataFrame:
     """Next ``horizon_days`` plays per popular song from a linear daily trend.
 
-    The trend is a least-squares line over the last ``history_days`` days
-    (days without plays count as 0), fitted with closed-form sums, so no
+    The trend is a least-squares line over all days of the fact (days without
+    plays count as 0), where a day weighs half as much as the one
+    ``half_life_days`` later.  It is fitted with closed-form sums, so no
     song x day grid is materialised.  A song is popular when it averages at
-    least ``min_daily_plays`` plays a day over that history.
+    least ``min_daily_plays`` plays a day under the same weights.
     """
     daily = (
         fact.where(F.col("song_id").isNotNull())
@@ -282,35 +312,31 @@ def song_play_forecast(
         .groupBy("song_id", "d")
         .agg(F.count("*").alias("y"))
     )
-    dd = history_days
-    sum_t = dd * (dd - 1) / 2.0
-    sum_tt = (dd - 1) * dd * (2 * dd - 1) / 6.0
-    # The last date of the data: one value, read once.
-    last_day = daily.agg(F.max("d")).first()[0]
+    first_day, last_day = daily.agg(F.min("d"), F.max("d")).first()
     if last_day is None:
         return fact.sparkSession.createDataFrame(
             [], "song_id string, forecast_start date, forecast_plays double, last_week_plays bigint, daily_trend double"
         )
-    with_last = daily.withColumn("last_d", F.lit(last_day))
-    hist = with_last.withColumn("t", F.lit(dd - 1) - F.datediff("last_d", "d")).where(F.col("t") >= 0)
-    sums = hist.groupBy("song_id").agg(
-        F.sum("y").cast("double").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).cast("double").alias("sty"),
-        F.sum(F.when(F.col("t") >= dd - 7, F.col("y")).otherwise(0)).alias("last_week_plays"),
-        F.max("last_d").alias("last_d"),
+    # Days are numbered back from the last one, 0, so old days fade out of every sum.
+    days = range((first_day - last_day).days, 1)
+    sw, swt, swtt = (sum(2.0 ** (t / half_life_days) * t**p for t in days) for p in (0, 1, 2))
+    spread = sw * swtt - swt * swt
+    t = F.datediff("d", F.lit(last_day))
+    weighted = F.pow(F.lit(2.0), t / half_life_days) * F.col("y")
+    sums = daily.groupBy("song_id").agg(
+        F.sum(weighted).alias("sy"),
+        F.sum(weighted * t).alias("sty"),
+        F.sum(F.when(t > -7, F.col("y")).otherwise(0)).cast("long").alias("last_week_plays"),
     )
-    slope = (F.lit(dd) * F.col("sty") - F.lit(sum_t) * F.col("sy")) / F.lit(dd * sum_tt - sum_t * sum_t)
-    intercept = (F.col("sy") - slope * F.lit(sum_t)) / F.lit(dd)
-    future = sum(intercept + slope * F.lit(float(dd - 1 + h)) for h in range(1, horizon_days + 1))
-    return (
-        sums.where(F.col("sy") >= min_daily_plays * dd)
-        .select(
-            "song_id",
-            F.date_add("last_d", 1).alias("forecast_start"),
-            F.greatest(future, F.lit(0.0)).alias("forecast_plays"),
-            F.col("last_week_plays").cast("long"),
-            slope.alias("daily_trend"),
-        )
+    slope = (F.col("sty") * sw - F.col("sy") * swt) / spread if spread > 0 else F.lit(0.0)
+    level = (F.col("sy") - slope * swt) / sw
+    ahead = horizon_days * (horizon_days + 1) / 2
+    return sums.where(F.col("sy") >= min_daily_plays * sw).select(
+        "song_id",
+        F.date_add(F.lit(last_day), 1).alias("forecast_start"),
+        F.greatest(level * horizon_days + slope * ahead, F.lit(0.0)).alias("forecast_plays"),
+        "last_week_plays",
+        slope.alias("daily_trend"),
     )
 
 
