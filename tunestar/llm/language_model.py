@@ -60,6 +60,17 @@ def tokenize(texts: pa.ChunkedArray | pa.Array) -> Tokens:
     return Tokens(text, word & ~one, mix(word * _PAIR + before) | one, before & ~one)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The values' bytes, all lowest bytes first: the high bytes of small numbers are zeros that compress away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    """The values that ``packed`` wrote."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def _keys(tokens: Tokens) -> np.ndarray:
     """Every count that the block's part of the automaton needs, sorted."""
     return np.unique(np.concatenate([tokens.word, tokens.pair, np.array([_START & ~np.uint64(1)])]))
@@ -121,19 +132,20 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
         counts[np.searchsorted(keys, _START & ~np.uint64(1))] = training.sum()
         cut = _borders(keys, blocks)
         filled = np.flatnonzero(np.diff(cut))
+        gaps = [np.diff(keys[cut[i] : cut[i + 1]], prepend=np.uint64(0)) for i in filled]
         block = table["block"][0].as_py()
         return pa.table(
             {
                 "part": pa.array(filled, pa.int32()),
                 "block": pa.array(np.full(len(filled), block), pa.int32()),
-                "keys": pa.array([keys[cut[i] : cut[i + 1]].tobytes() for i in filled], pa.binary()),
-                "counts": pa.array([counts[cut[i] : cut[i + 1]].tobytes() for i in filled], pa.binary()),
+                "gaps": pa.array([packed(g) for g in gaps], pa.binary()),
+                "counts": pa.array([packed(counts[cut[i] : cut[i + 1]]) for i in filled], pa.binary()),
             }
         )
 
     def add_up(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+        asked = [np.cumsum(unpacked(k, np.uint64)) for k in table["gaps"].to_pylist()]
+        counts = np.concatenate([unpacked(c, np.uint32) for c in table["counts"].to_pylist()])
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(place, weights=counts, minlength=len(keys)).astype(np.uint64)
         words = (keys % np.uint64(2) == 0) & (keys != (_START & ~np.uint64(1)))
@@ -143,7 +155,7 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
             {
                 "part": table["part"],
                 "block": table["block"],
-                "totals": pa.array([a.tobytes() for a in answers], pa.binary()),
+                "totals": pa.array([packed(a) for a in answers], pa.binary()),
                 "tokens": pa.array([int(totals[words].sum())] + [0] * (rows - 1), pa.int64()),
                 "types": pa.array([int((totals[words] > 0).sum())] + [0] * (rows - 1), pa.int64()),
             }
@@ -153,7 +165,7 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
         tokens = tokenize(left["text"])
         order = np.argsort(right["part"].to_numpy())
         answers = right["totals"].to_pylist()
-        totals = np.concatenate([np.frombuffer(answers[i], np.uint64) for i in order])
+        totals = np.concatenate([unpacked(answers[i], np.uint64) for i in order])
         count, weight, failed = Automaton(_keys(tokens), totals).traverse(tokens)
 
         def total(values: np.ndarray) -> np.ndarray:
@@ -171,7 +183,7 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
             }
         )
 
-    asked = dealt.groupBy("block").applyInArrow(ask, "part int, block int, keys binary, counts binary")
+    asked = dealt.groupBy("block").applyInArrow(ask, "part int, block int, gaps binary, counts binary")
     answered = asked.groupBy("part").applyInArrow(
         add_up, "part int, block int, totals binary, tokens long, types long"
     )
