@@ -39,7 +39,6 @@ class Tokens(NamedTuple):
     text: np.ndarray  # position of the token's text in the block
     word: np.ndarray  # even keys
     pair: np.ndarray  # odd keys: the token together with the one before it
-    before: np.ndarray  # the key of the token before, or of the start
 
 
 def tokenize(texts: pa.ChunkedArray | pa.Array) -> Tokens:
@@ -57,7 +56,7 @@ def tokenize(texts: pa.ChunkedArray | pa.Array) -> Tokens:
         parts.append((text + words.first, word, before))
     text, word, before = (np.concatenate(p) for p in zip(*parts, strict=True))
     one = np.uint64(1)
-    return Tokens(text, word & ~one, mix(word * _PAIR + before) | one, before & ~one)
+    return Tokens(text, word & ~one, mix(word * _PAIR + before) | one)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -71,11 +70,6 @@ def unpacked(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
-def _keys(tokens: Tokens) -> np.ndarray:
-    """Every count that the block's part of the automaton needs, sorted."""
-    return np.unique(np.concatenate([tokens.word, tokens.pair, np.array([_START & ~np.uint64(1)])]))
-
-
 def _borders(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part's share of the sorted keys begins, and the end of the last."""
     edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
@@ -83,21 +77,30 @@ def _borders(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 class Automaton:
-    """The part of the model that one block reaches; weights are log10."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.keys, self.counts = keys, counts
+    """The part of the model that one block of texts reaches.
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.keys, keys)].astype(np.float64)
-
-    def traverse(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count, its weight, and whether it took the failure arc.
+    ``keys`` are the sorted words and pairs whose counts it needs; ``word``,
+    ``pair`` and ``state`` say where each token's own stand among them.
+    """
 
-        The single-word model's common divisor is left out: it applies once
-        for each failure arc and is known only after all blocks are counted.
+    def __init__(self, tokens: Tokens):
+        n = len(tokens.word)
+        needed = np.concatenate([tokens.word, tokens.pair, np.array([_START & ~np.uint64(1)])])
+        # with the inverse, numpy sorts; without it, it hashes, which takes twice as long here
+        self.keys, place = np.unique(needed, return_inverse=True)
+        self.word, self.pair, self.start = place[:n], place[n:-1], place[-1]
+        begins = np.diff(tokens.text, prepend=-1) > 0
+        self.state = np.where(begins, self.start, np.roll(self.word, 1))
+
+    def traverse(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its count, its log10 weight, and whether it took the failure arc.
+
+        ``counts`` belong to ``keys``.  The single-word model's common divisor
+        is left out: it applies once for each failure arc and is known only
+        after all blocks are counted.
         """
-        word, pair, state = self.count(tokens.word), self.count(tokens.pair), self.count(tokens.before)
+        counts = counts.astype(np.float64)
+        word, pair, state = counts[self.word], counts[self.pair], counts[self.state]
         kept = np.maximum(state, 1.0) ** UNSEEN_POWER
         unseen = np.where(state > 0, kept / (state + kept), 1.0)
         failed = pair == 0
@@ -124,12 +127,13 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
 
     def ask(table: pa.Table) -> pa.Table:
         tokens = tokenize(table["text"])
-        keys = _keys(tokens)
+        automaton = Automaton(tokens)
+        keys = automaton.keys
         training = ~table["held_out"].to_numpy()
         learned = training[tokens.text]
-        counted = np.concatenate([tokens.word[learned], tokens.pair[learned]])
-        counts = np.bincount(np.searchsorted(keys, counted), minlength=len(keys)).astype(np.uint32)
-        counts[np.searchsorted(keys, _START & ~np.uint64(1))] = training.sum()
+        counted = np.concatenate([automaton.word[learned], automaton.pair[learned]])
+        counts = np.bincount(counted, minlength=len(keys)).astype(np.uint32)
+        counts[automaton.start] = training.sum()
         cut = _borders(keys, blocks)
         filled = np.flatnonzero(np.diff(cut))
         gaps = [np.diff(keys[cut[i] : cut[i + 1]], prepend=np.uint64(0)) for i in filled]
@@ -166,7 +170,7 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
         order = np.argsort(right["part"].to_numpy())
         answers = right["totals"].to_pylist()
         totals = np.concatenate([unpacked(answers[i], np.uint64) for i in order])
-        count, weight, failed = Automaton(_keys(tokens), totals).traverse(tokens)
+        count, weight, failed = Automaton(tokens).traverse(totals)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(tokens.text, weights=values, minlength=left.num_rows)
