@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from itertools import combinations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tunestar.operators.ids import assign_dense_ids
 from tunestar.operators.pairs import co_occurrence
 from tunestar.operators.sequences import neighbour_values, running_max
+from tunestar.session import stored_once
 
 
 def test_dense_ids_follow_the_order_whatever_the_partitioning(spark):
@@ -74,3 +76,11 @@ def test_running_max_before_the_row(spark):
     df = spark.createDataFrame(rows, "k int, ts long, v long").withColumn("c", F.floor(F.col("ts") / 86400))
     got = {r.ts: r.m for r in running_max(df, "k", "c", ["ts"], "v", "m", include_current=False).collect()}
     assert got == {10: None, 20: 10, 90000: 10, 90001: 10}
+
+
+def test_stored_rows_are_deleted_after_use(spark):
+    with stored_once(spark.range(10), "numbers") as rows:
+        folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file:"))
+        assert os.path.isdir(folder)
+        assert rows.count() == 10
+    assert not os.path.exists(folder)

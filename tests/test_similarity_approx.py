@@ -20,9 +20,14 @@ def test_pagerank_matches_power_iteration(events):
     nodes = sorted(r.artist for r in events.where("page = 'NextSong' AND artist IS NOT NULL").select("artist").distinct().collect())
     idx = {a: i for i, a in enumerate(nodes)}
     n = len(nodes)
-    w = np.zeros((n, n))
-    for r in similarity.shared_listeners(events).collect():
-        w[idx[r.artist], idx[r.other_artist]] = r.shared
+    plays = events.where("page = 'NextSong' AND artist IS NOT NULL AND userId IS NOT NULL").select("userId", "artist")
+    heard = {(r.userId, idx[r.artist]) for r in plays.distinct().collect()}
+    listeners = {u: i for i, u in enumerate(sorted({u for u, _ in heard}))}
+    m = np.zeros((len(listeners), n))
+    for u, a in heard:
+        m[listeners[u], a] = 1
+    w = m.T @ m  # listeners that two artists share
+    np.fill_diagonal(w, 0)
     out = w.sum(axis=0)
     s = np.full(n, 1.0 / n)
     for _ in range(1000):

@@ -24,7 +24,7 @@ from tunestar.functions.timeparts import epoch_to_timestamp
 from tunestar.operators.relational import filter_plays, nulls_last_struct
 from tunestar.sources import raw_json, tables
 from tunestar.specs import STG_EVENTS
-from tunestar.session import scratch_path
+from tunestar.session import scratch_path, stored_once
 
 _STG_DDL = ", ".join(f"`{c.name}` {c.type}" for c in STG_EVENTS.columns)
 
@@ -66,8 +66,7 @@ class LogLoad:
 
         Returns per-path counts of this write; nothing is recorded yet.
         """
-        parsed = raw_json.parse_log_lines(lines).persist()
-        try:
+        with stored_once(raw_json.parse_log_lines(lines), "log-lines") as parsed:
             loaded = parsed.where(F.col(raw_json.REASON).isNull()).select(
                 *STG_EVENTS.names, F.col("path").alias("source_path")
             )
@@ -75,7 +74,7 @@ class LogLoad:
                 "source_path", F.col("path")
             )
             for df, target in ((loaded, self.rows_dir), (rejected, self.rejects_dir)):
-                df.repartition("source_path").write.mode("overwrite").option(
+                df.hint("rebalance", "source_path").write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
                 ).partitionBy("source_path").parquet(target)
             counts = parsed.groupBy("path").agg(
@@ -84,8 +83,6 @@ class LogLoad:
             )
             # One row per log file: small enough to hold until the commit.
             return self.spark.createDataFrame(counts.collect(), self.MANIFEST_SCHEMA)
-        finally:
-            parsed.unpersist()
 
     def commit(self, counts: DataFrame) -> None:
         counts.write.mode("append").parquet(self.manifest_dir)

@@ -8,11 +8,11 @@ be resumed: finished tables are kept, the rest are rebuilt by overwriting.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.plans import quality, star
+from tunestar.session import stored_once
 from tunestar.sources import files, raw_json, tables
 from tunestar.specs import BY_NAME, STG_EVENTS, STG_SONGS
 from tunestar.warehouse import BUILD_LOG, QUARANTINE_LOG, QUARANTINE_SONGS, Warehouse
@@ -28,16 +28,13 @@ MAY_BE_NULL = {"songs": {"year"}}
 
 def _load_one(wh: Warehouse, parsed: DataFrame, table: str, spec, quarantine: str, keep: list[str]) -> tuple[int, int]:
     """Write loaded rows to ``table`` and rejects to ``quarantine`` from one parse."""
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with stored_once(parsed, table) as parsed:
         wh.write(table, raw_json.loaded_rows(parsed, spec), mode="append")
         wh.save(quarantine, raw_json.rejected_rows(parsed, keep), mode="append")
         counts = parsed.agg(
             F.count_if(F.col(raw_json.REASON).isNull()).alias("loaded"),
             F.count_if(F.col(raw_json.REASON).isNotNull()).alias("rejected"),
         ).first()
-    finally:
-        parsed.unpersist()
     return counts["loaded"], counts["rejected"]
 
 
@@ -114,12 +111,9 @@ def build_table(wh: Warehouse, name: str, events: DataFrame, catalog: DataFrame,
         return
     else:
         raise ValueError(f"unknown star table {name!r}")
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _check_before_write(name, df)
-        wh.write(name, df, mode=mode)
-    finally:
-        df.unpersist()
+    with stored_once(df, name) as rows:
+        _check_before_write(name, rows)
+        wh.write(name, rows, mode=mode)
     _record(wh, name)
 
 

@@ -23,42 +23,49 @@ def artist_listeners(events: DataFrame) -> DataFrame:
     )
 
 
-def shared_listeners(events: DataFrame) -> DataFrame:
-    """(artist, other_artist, shared, jaccard) for every ordered pair sharing a listener."""
+def artist_colisteners(events: DataFrame, k: int = 5) -> DataFrame:
+    """For each artist, the k artists sharing most listeners (ties by name).
+
+    Every pair is counted once and then read in both directions; listener
+    totals are joined only to the pairs that made it into a list.
+    """
     ua = artist_listeners(events)
+    pair = co_occurrence(ua, ["userId"], "artist", ordered=False)
+    directions = F.array(
+        F.struct(F.col("a").alias("artist"), F.col("b").alias("other_artist")),
+        F.struct(F.col("b").alias("artist"), F.col("a").alias("other_artist")),
+    )
+    shared = pair.select(F.col("together").alias("shared"), F.inline(directions))
+    ranked = top_k_per_group(shared, ["artist"], k, [F.col("shared").desc(), F.col("other_artist")])
     counts = ua.groupBy("artist").agg(F.count("*").alias("n"))
-    pairs = co_occurrence(ua, ["userId"], "artist", ordered=True)
-    na = counts.select(F.col("artist").alias("a"), F.col("n").alias("na"))
-    nb = counts.select(F.col("artist").alias("b"), F.col("n").alias("nb"))
+    either = F.col("n") + F.col("other_n") - F.col("shared")
     return (
-        pairs.join(na, "a")
-        .join(nb, "b")
-        .select(
-            F.col("a").alias("artist"),
-            F.col("b").alias("other_artist"),
-            F.col("together").alias("shared"),
-            (F.col("together") / (F.col("na") + F.col("nb") - F.col("together"))).alias("jaccard"),
-        )
+        ranked.join(counts, "artist")
+        .join(counts.select(F.col("artist").alias("other_artist"), F.col("n").alias("other_n")), "other_artist")
+        .select("artist", "rank", "other_artist", "shared", (F.col("shared") / either).alias("jaccard"))
     )
 
 
-def artist_colisteners(events: DataFrame, k: int = 5) -> DataFrame:
-    """For each artist, the k artists sharing most listeners (ties by name)."""
-    ranked = top_k_per_group(
-        shared_listeners(events), ["artist"], k, [F.col("shared").desc(), F.col("other_artist")]
-    )
-    return ranked.select("artist", "rank", "other_artist", "shared", "jaccard")
+def session_song_pairs(events: DataFrame, k: int = 100, popular: int = 1000) -> DataFrame:
+    """The k song pairs played in the most sessions together.
 
-
-def session_song_pairs(events: DataFrame, k: int = 100) -> DataFrame:
-    """The k song pairs played in the most sessions together."""
+    A pair shares no more sessions than its rarer song has.  So the k-th best
+    count among the ``popular`` most played songs is a floor: a song in fewer
+    sessions is in none of the k pairs and is left out before pairs are built.
+    """
     items = (
         filter_plays(events)
         .where(F.col("userId").isNotNull() & F.col("song").isNotNull())
         .select(F.struct("userId", "sessionId").alias("session"), "song")
         .distinct()
     )
-    pairs = co_occurrence(items, ["session"], "song", ordered=False).select(
+    songs = items.groupBy("song").agg(F.count("*").alias("n"))
+    leading = items.join(songs.orderBy(F.col("n").desc(), "song").limit(popular).select("song"), "song", "left_semi")
+    best = co_occurrence(leading, ["session"], "song", ordered=False).orderBy(F.col("together").desc()).limit(k)
+    found, least = best.agg(F.count("*"), F.min("together")).first()
+    floor = least if found == k else 1
+    frequent = items.join(songs.where(F.col("n") >= floor).select("song"), "song", "left_semi")
+    pairs = co_occurrence(frequent, ["session"], "song", ordered=False).select(
         F.col("a").alias("song_a"), F.col("b").alias("song_b"), F.col("together").alias("sessions")
     )
     ranked = top_k(pairs, k, [F.col("sessions").desc(), F.col("song_a"), F.col("song_b")])

@@ -26,6 +26,7 @@ from tunestar.operators.relational import filter_plays
 from tunestar.operators.sequences import day_chunk, running_max
 from tunestar.plans import star
 from tunestar.plans.activity import sessionize_by_gap
+from tunestar.session import stored_once
 from tunestar.sources import raw_json
 from tunestar.specs import FACT_COLUMNS, STG_EVENTS
 
@@ -85,12 +86,9 @@ def ingest_log_lines(spark: SparkSession, landing: str, out: str, once: bool = T
     spec_cols = ", ".join(f"`{c.name}` {c.type}" for c in STG_EVENTS.columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = raw_json.parse_log_lines(batch).persist()
-        try:
+        with stored_once(raw_json.parse_log_lines(batch), "log-lines") as parsed:
             write_batch(raw_json.loaded_rows(parsed, STG_EVENTS), _join(out, "stg_events"), batch_id)
             write_batch(raw_json.rejected_rows(parsed, ["path", "line_no", "line"]), _join(out, "quarantine"), batch_id)
-        finally:
-            parsed.unpersist()
 
     run(read_landing(spark, landing, LINE_SCHEMA), handle, _join(out, "_checkpoint"), once)
     return read_batches(spark, _join(out, "stg_events"), spec_cols).drop(BATCH)
