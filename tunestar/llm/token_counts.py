@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -53,25 +54,23 @@ class PieceCounter:
 
     def count(self, word: str) -> int:
         """Number of tokens of ``word``, whose spaces are written as SPACE."""
-        ends: dict[int, list[tuple[int, float]]] = {}
-        if len(self.pieces):
-            for end, match in self.pieces.iter(word):
-                ends.setdefault(end, []).append(match)
+        matches = self.pieces.iter(word) if len(self.pieces) else ()
         score, count, unknown = [0.0], [0], [False]
-        for end in range(len(word)):
-            best, tokens, is_unknown = -math.inf, 0, False
-            matches = sorted(ends.get(end, ()), reverse=True)  # longest first: it keeps a tie
-            for length, weight in matches:
-                start = end + 1 - length
-                if score[start] + weight > best:
-                    best, tokens, is_unknown = score[start] + weight, count[start] + 1, False
-            if not matches or matches[-1][0] > 1:
-                if score[end] + self.unknown > best:
-                    best, is_unknown = score[end] + self.unknown, True
-                    tokens = count[end] + (not unknown[end])
-            score.append(best)
-            count.append(tokens)
-            unknown.append(is_unknown)
+        end, best, tokens, single = 0, -math.inf, 0, False
+        # by end, and among equal ends longest first, so that the longest piece keeps a tie
+        for at, (length, weight) in chain(matches, [(len(word), (1, 0.0))]):
+            while end < at:  # all pieces that end here are known
+                is_unknown = not single and score[end] + self.unknown > best
+                if is_unknown:
+                    best, tokens = score[end] + self.unknown, count[end] + (not unknown[end])
+                score.append(best)
+                count.append(tokens)
+                unknown.append(is_unknown)
+                end, best, tokens, single = end + 1, -math.inf, 0, False
+            start = at + 1 - length
+            if score[start] + weight > best:
+                best, tokens = score[start] + weight, count[start] + 1
+            single = single or length == 1
         return count[-1]
 
 
