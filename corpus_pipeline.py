@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import decontamination, line_spread, near_duplicates, packing, quality_rules
-from tunestar.llm.corpus import documents
+from tunestar.llm.corpus import documents, labels
 from tunestar.session import scratch_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule."""
-    return quality_rules.reject_low_quality(docs)
+    terms = quality_rules.learn_abusive_terms(docs, labels(spark, sf_dir))
+    return quality_rules.reject_low_quality(docs, terms=terms)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

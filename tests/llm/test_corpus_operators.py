@@ -27,6 +27,9 @@ from tunestar.llm import (
     sharding,
     token_counts,
 )
+from tunestar.llm.corpus import documents, labels
+
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, root string, n string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +152,20 @@ def test_quality_measurements(docs, texts):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words, got[i].n_dup_lines) == want
 
 
+def test_abusive_terms_on_held_out_documents_of_every_language(spark):
+    source = os.path.join(data_root(), "sf0.1")
+    table, marked = documents(spark, source), labels(spark, source)
+    terms = quality_rules.learn_abusive_terms(table, marked.where("doc_id % 2 = 0"))
+    held_out = table.join(marked.where("doc_id % 2 = 1"), "doc_id")
+    failed = quality_rules.ledger(held_out, terms).where(
+        F.col("failures").bitwiseAND(F.lit(quality_rules.policy_mask(["abuse"]))) != 0
+    )
+    judged = held_out.join(failed.select("doc_id", F.lit(1).alias("failed")), "doc_id", "left")
+    shares = judged.groupBy("lang", "toxic").agg((F.count("failed") / F.count(F.lit(1))).alias("share")).collect()
+    assert {r.lang for r in shares} == {"de", "en", "es", "fr"}
+    assert all(r.share > 0.8 if r.toxic else r.share < 0.02 for r in shares), shares
+
+
 def test_ablations_come_from_the_ledger(docs):
     entries = quality_rules.apply_policy(quality_rules.ledger(docs)).cache()
     rows = {r.rule: r for r in quality_rules.ablations(entries).collect()}

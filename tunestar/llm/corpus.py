@@ -13,6 +13,11 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels of some documents: doc_id, quality, toxic."""
+    return spark.read.parquet(f"{source_dir}/labels.parquet")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: runs of characters other than space and ``\\t\\n\\v\\f\\r``."""
     spaced = F.translate(F.coalesce(text, F.lit("")), BLANKS, " " * len(BLANKS))
