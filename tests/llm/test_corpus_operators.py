@@ -166,6 +166,14 @@ def test_abusive_terms_on_held_out_documents_of_every_language(spark):
     assert all(r.share > 0.8 if r.toxic else r.share < 0.02 for r in shares), shares
 
 
+def test_long_texts_may_hold_a_few_abusive_words(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abdeiklmnorstu", k=draw.randint(3, 9))) for _ in range(20_000)]
+    rows = [(i, " ".join([*words[:n], "trash", "and", "stupid"]), "en") for i, n in enumerate((20_000, 100))]
+    entries = quality_rules.apply_policy(quality_rules.ledger(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert {r.doc_id: (r.n_abusive, r.kept) for r in entries.collect()} == {0: (2, True), 1: (2, False)}
+
+
 def test_ablations_come_from_the_ledger(docs):
     entries = quality_rules.apply_policy(quality_rules.ledger(docs)).cache()
     rows = {r.rule: r for r in quality_rules.ablations(entries).collect()}

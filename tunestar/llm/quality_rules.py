@@ -45,7 +45,7 @@ RULES: dict[str, str] = {
     "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "capitals": "10 * n_capitals > 3 * word_chars",
     "repeated_lines": "2 * n_dup_lines > n_lines",
-    "abuse": "n_abusive >= 2",
+    "abuse": "n_abusive >= 2 and 500 * n_abusive > n_words",
 }
 
 #: Policy version -> the rules that reject a document.
