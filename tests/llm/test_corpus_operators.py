@@ -203,6 +203,17 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert sorted(map(tuple, got)) == [(1, 5, 0), (2, 5, 2)]
 
 
+@pytest.mark.parametrize("item", [
+    "नदी के किनारे बैठी हुई चिड़िया सुबह की पहली नाव का इंतज़ार कर रही थी",
+    "นกกระสาสีเทายืนรออยู่ริมแม่น้ำจนกว่าเรือลำแรกจะออกไป",
+    "le he\u0301ron a e\u0301te\u0301 releve\u0301 pre\u0300s de la rivie\u0300re gele\u0301e",
+])
+def test_benchmark_items_with_combining_marks_are_found_beside_a_dash(spark, item):
+    docs = spark.createDataFrame([(1, f"A – b. {item}. C"), (2, f"b {item} c")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.find_items(docs, items).collect())) == [(1, 5, 0), (2, 5, 0)]
+
+
 def test_edit_distance_against_dynamic_programming():
     draw = random.Random(2)
     for _ in range(200):

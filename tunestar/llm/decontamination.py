@@ -13,6 +13,7 @@ Texts are compared as lower-case words with single spaces between them.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,18 +29,20 @@ MIN_CHARS = 24  # a shorter item counts only where it is the whole text
 BLOCK_ITEMS = 20_000
 RUN_PIECES = 4
 
-_BETWEEN_WORDS = re.compile(r"[\W_]+")
-_WIDE_MARKS = re.compile("[\x80-\xbf\u2000-\u2bff\u3000-\u303f\uff00-\uff0f]")
-_ASCII_MARKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: Vowel signs, accents and other marks that combine with a letter belong to its word.
+_MARKS = "".join(c for c in map(chr, [*range(0x300, 0x20000), *range(0xE0100, 0xE01F0)]) if unicodedata.category(c)[0] == "M")
+_WIDE_PUNCTUATION = re.compile(f"[^\\x00-\\x7f\\w{_MARKS}]")
+_ASCII_PUNCTUATION = bytes(c if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 
 
 def plain(text: str | None) -> str:
     """The text's words in lower case, joined by single spaces; punctuation marks are no part of words."""
     if not text:
         return ""
-    if _WIDE_MARKS.search(text):
-        return _BETWEEN_WORDS.sub(" ", text.lower()).strip()
-    return b" ".join(text.lower().encode().translate(_ASCII_MARKS).split()).decode()
+    text = text.lower()
+    if not text.isascii():
+        text = _WIDE_PUNCTUATION.sub(" ", text)
+    return b" ".join(text.encode().translate(_ASCII_PUNCTUATION).split()).decode()
 
 
 def edit_distance_within(item: str, text: str) -> int:
