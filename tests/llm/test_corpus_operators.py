@@ -242,6 +242,20 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_among_many_texts_with_the_same_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_NODES", 2)  # so that a small table has regions of many blocks
+    draw = random.Random(4)
+    rows, pairs = [], {}
+    for family in range(60):
+        shared = [f"s{family}x{k}" for k in range(104)]
+        for member in range(62):  # the first two are 82 percent alike, all others 60 percent at most
+            own = [f"o{draw.random()}" for _ in range(11 if member < 2 else 67)]
+            rows.append((len(rows), " ".join(shared + own)))
+        pairs[len(rows) - 61] = len(rows) - 62
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in found.where("not kept").collect()} == pairs
+
+
 def test_packed_pieces_restore_every_document(docs, texts):
     from tokenizers import Tokenizer
 

@@ -5,16 +5,15 @@ similarity of at least 80 percent; linked documents form components.
 
 1. Texts with equal shingle sets become one node.
 2. Every node stands in several trees, each sorted by other MinHash values.
-   Neighbours with a common prefix in a tree form a region; a region with too
-   many nodes is divided by a longer prefix.  In a region, signatures tell
-   which nodes are worth a closer look.
+   Neighbours with a common prefix in a tree form a region.  In a region,
+   signatures tell which nodes are worth a closer look.
 3. Those links join nodes to families.  Within a family the full shingle sets
    decide: starting from one node, all linked nodes are taken out and become
    the next starting points.  So every node meets those still apart from it,
    and a family of copies costs little more than one pass.
 
-A family too large for one task is dealt into blocks, and every two blocks
-meet in a task of their own.
+A region or family too large for one task is dealt into blocks, and every two
+blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -175,6 +174,16 @@ def _link_by_sets(shingle_words: int, percent: int) -> Callable[[Iterator[pa.Rec
     return lambda batches: _linked(families(batches))
 
 
+def _dealt(members: DataFrame, group: str) -> DataFrame:
+    """(group, node): the groups of ``members``, which have ``n`` nodes, with a new group for every two blocks of a large one."""
+    blocks = F.ceil(F.col("n") / F.lit(GROUP_NODES)).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return members.select("node", group, own.alias("own"), other.alias("other")).select(
+        F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias(group), "node"
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row.
 
@@ -195,12 +204,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     first = filled.groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = filled.join(first.withColumnsRenamed({"node": "_node"}), (F.col("node") == F.col("_node")) & (F.col("doc_id") == F.col("first")))
 
-    placed = nodes.select("node", F.posexplode("prefixes").alias("tree", "region"), F.col("prefixes").alias("deeper"))
-    placed = placed.select("node", "region", F.expr(f"deeper[(tree + 1) % {TREES}]").alias("deeper"))
+    placed = nodes.select("node", F.explode("prefixes").alias("region"))
     crowded = placed.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    regions = placed.join(crowded, "region").select(
-        F.when(F.col("n") > GROUP_NODES, F.xxhash64("region", "deeper")).otherwise(F.col("region")).alias("region"), "node"
-    )
+    regions = _dealt(placed.join(crowded, "region"), "region")
     likely = (
         regions.join(nodes.select("node", "marks"), "node")
         .select("region", "node", "marks")
@@ -210,14 +216,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     )
 
     family = connected_components(likely)
-    blocks = family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / F.lit(GROUP_NODES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (
-        family.join(blocks, "root")
-        .select("node", "root", own.alias("own"), other.alias("other"))
-        .select("node", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("family"))
-    )
+    sizes = family.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
+    dealt = _dealt(family.join(sizes, "root"), "root").withColumnRenamed("root", "family")
     texts = docs.select("doc_id", "text").join(
         nodes.join(family, "node", "left_semi").select(F.col("doc_id").alias("_first"), "node"),
         F.col("doc_id") == F.col("_first"),
