@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ AXES = 3
 AXIS_BITS = 16
 #: The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = 100_000
+_LONG_BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
 
 
 def project(text: pa.Array) -> np.ndarray:
@@ -74,9 +77,9 @@ def curve_position(text: pa.Array) -> pa.Array:
 
 
 class ByteTokenizer:
-    """Token ids of the byte-level vocabulary in ``folder``."""
+    """Token ids of the byte-level vocabulary in ``folder``; with ``special``, special tokens written in a text count as such."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, special: bool = True):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -84,12 +87,19 @@ class ByteTokenizer:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
         self.fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        self.full.encode_special_tokens = not special
+        self.special = special
 
     def encode(self, text: str) -> list[int]:
-        if "<|endoftext|>" in text:  # only the full tokenizer knows special tokens
+        # Only the full tokenizer knows special tokens, and the fast one fails in very long white space.
+        if self.special and "<|endoftext|>" in text or len(text) > LONG_BLANK and _LONG_BLANK.search(text):
             return self.full.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every ordinary token, by id."""
+        return [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
+
 
 def pack(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``length`` tokens.
