@@ -9,7 +9,6 @@ spark-submit; the job prints its report and exits non-zero on failure.
 from __future__ import annotations
 
 import argparse
-import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -32,8 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         paths = None
         if args.log_paths:
-            mapping = spark.read.text(args.log_paths, wholetext=True).first()
-            paths = json.loads(mapping.value)["jsonpaths"]
+            paths = pipeline.read_log_paths(spark, args.log_paths)
         report = pipeline.run_etl(
             spark, args.log_location, args.song_location, args.warehouse_location, paths, reset=not args.append
         )

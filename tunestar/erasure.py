@@ -10,6 +10,7 @@ the contents left the copy, and the next run starts with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tunestar import pipeline
 from tunestar.plans.models import CHURN_PAGE
 from tunestar.sources import tables
+from tunestar.specs import BY_NAME
 from tunestar.warehouse import Warehouse
 
 #: Tables with listeners' rows, and the column that names the listener.
@@ -32,15 +34,26 @@ def _replace_from_copy(wh: Warehouse, name: str, copy: str) -> None:
     wh.drop(copy)
 
 
-def _keep_only(wh: Warehouse, name: str, kept: DataFrame) -> None:
-    """Make ``kept``, rows of table ``name``, its whole contents; leave the files alone if nothing goes."""
-    if kept.count() == wh.count(name):
-        return
+def replace_rows(wh: Warehouse, name: str, rows: DataFrame) -> None:
+    """Make ``rows``, which may read table ``name`` itself, its whole contents."""
     copy = f"kept_{name}_{uuid.uuid4().hex[:12]}"
-    kept.write.format("parquet").saveAsTable(wh.qualified(copy))
+    rows.write.format("parquet").saveAsTable(wh.qualified(copy))
     _replace_from_copy(wh, name, copy)
 
 
+def finish_replacements(wh: Warehouse, names: Iterable[str]) -> None:
+    """Finish what a stopped run was replacing."""
+    for name in names:
+        for copy in _kept_copies(wh, name):
+            _replace_from_copy(wh, name, copy)
+
+
+def _keep_only(wh: Warehouse, name: str, kept: DataFrame) -> None:
+    """Make ``kept``, rows of table ``name``, its whole contents; leave the files alone if nothing goes."""
+    if kept.count() < wh.count(name):
+        replace_rows(wh, name, kept)
+
+
 def forget_listeners(wh: Warehouse, listeners: DataFrame) -> DataFrame:
     """Remove every row of ``listeners`` (one column ``userId``) from the warehouse.
 
@@ -52,12 +65,10 @@ def forget_listeners(wh: Warehouse, listeners: DataFrame) -> DataFrame:
     Returns the removed and remaining rows of each table.
     """
     gone = listeners.where(F.col("userId").isNotNull()).select(F.col("userId").cast("long").alias("_gone")).distinct()
-    for name in (*LISTENER_COLUMNS, "time"):
-        for copy in _kept_copies(wh, name):
-            _replace_from_copy(wh, name, copy)
+    finish_replacements(wh, (*LISTENER_COLUMNS, "time"))
     before = {name: wh.count(name) for name in pipeline.ALL_TABLES}
     for name, column in LISTENER_COLUMNS.items():
-        rows = wh.table(name)
+        rows = wh.loads(name) if BY_NAME[name].by_load else wh.table(name)
         _keep_only(wh, name, rows.join(gone, rows[column] == gone["_gone"], "left_anti"))
     played = wh.table("songplays").select("start_time").distinct()
     _keep_only(wh, "time", wh.table("time").join(played, "start_time", "left_semi"))

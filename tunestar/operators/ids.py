@@ -12,10 +12,13 @@ partition, a bounded table) give each partition its starting offset.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.session import cut_lineage
+from tunestar.session import cut_lineage, stored_once
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -33,17 +36,30 @@ def assign_dense_ids(
     identical rows take consecutive ids in either order, so the ids are the
     same on every run.  Ascending columns sort nulls first.
     """
+    return _with_offsets(cut_lineage(_positioned(df, order, partitions)), df.columns, start, id_col)
+
+
+@contextmanager
+def dense_ids(df: DataFrame, order: list[Column | str], start: int = 0, id_col: str = "id") -> Iterator[DataFrame]:
+    """``assign_dense_ids`` while the block runs; no copy of the rows is left behind.
+
+    The rows are stored first, as range partitioning reads them twice.
+    """
+    with stored_once(df, "rows") as rows, stored_once(_positioned(rows, order), "positions") as positioned:
+        yield _with_offsets(positioned, df.columns, start, id_col)
+
+
+def _positioned(df: DataFrame, order: list[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` in ranges of ``order``, with each row's range and its place there in ``_pos``."""
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    data_cols = df.columns
     # Without a fixed count, adaptive execution may merge neighbouring ranges;
     # a merged partition is still one contiguous range, read in order.
     ranged = df.repartitionByRange(*keys) if partitions is None else df.repartitionByRange(partitions, *keys)
-    tagged = (
-        ranged
-        .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    tagged = cut_lineage(tagged)
+    return ranged.sortWithinPartitions(*keys).withColumn("_pos", F.monotonically_increasing_id())
+
+
+def _with_offsets(tagged: DataFrame, data_cols: list[str], start: int | Column, id_col: str) -> DataFrame:
+    """Turn ranges and places into ids; ``tagged`` must give the same rows each time it is read."""
     with_part = tagged.withColumn("_part", F.shiftright("_pos", 33))
     counts = with_part.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: a bounded table, safe to order in one task and broadcast.

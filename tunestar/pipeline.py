@@ -8,34 +8,63 @@ be resumed: finished tables are kept, the rest are rebuilt by overwriting.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.plans import quality, star
 from tunestar.session import stored_once
 from tunestar.sources import files, raw_json, tables
-from tunestar.specs import BY_NAME, STG_EVENTS, STG_SONGS
-from tunestar.warehouse import BUILD_LOG, QUARANTINE_LOG, QUARANTINE_SONGS, Warehouse
+from tunestar.specs import (
+    BY_NAME,
+    LOADED_LOGS,
+    LOADED_SONGS,
+    QUARANTINE_LOG,
+    QUARANTINE_SONGS,
+    STG_EVENTS,
+    STG_SONGS,
+    TableSpec,
+)
+from tunestar.warehouse import BUILD_LOG, LOAD, STAR_LOADS, Warehouse
 
 STAR_ORDER = ("time", "artists", "songs", "users", "songplays")
 ALL_TABLES = ("stg_events", "stg_songs", *STAR_ORDER)
-#: Required columns that the catalog's raw files may lack; their nulls are reported but stop no build.
-MAY_BE_NULL = {"songs": {"year"}}
 
 
 # ---------------------------------------------------------------- staging
 
 
-def _load_one(wh: Warehouse, parsed: DataFrame, table: str, spec, quarantine: str, keep: list[str]) -> tuple[int, int]:
-    """Write loaded rows to ``table`` and rejects to ``quarantine`` from one parse."""
-    with stored_once(parsed, table) as parsed:
-        wh.write(table, raw_json.loaded_rows(parsed, spec), mode="append")
-        wh.save(quarantine, raw_json.rejected_rows(parsed, keep), mode="append")
-        counts = parsed.agg(
-            F.count_if(F.col(raw_json.REASON).isNull()).alias("loaded"),
-            F.count_if(F.col(raw_json.REASON).isNotNull()).alias("rejected"),
-        ).first()
-    return counts["loaded"], counts["rejected"]
+def _load(wh: Warehouse, parsed: DataFrame, staging: TableSpec, rejects: TableSpec, files: TableSpec) -> tuple[int, int]:
+    """One load of parsed documents: the rows, the rejects and last the list of its files.
+
+    A load counts once its files are listed.  Until then the next load has the
+    same number and replaces what this one wrote.  Returns loaded and rejected rows.
+    """
+    load = wh.last_load(files.name) + 1
+    rejected = F.col(raw_json.REASON).isNotNull()
+    with stored_once(parsed, staging.name) as rows:
+        wh.put(staging.name, raw_json.loaded_rows(rows, staging), load)
+        wh.put(rejects.name, rows.where(rejected).withColumnRenamed(raw_json.REASON, "reason"), load)
+        counts = rows.groupBy("path").agg(F.count_if(~rejected).alias("loaded_rows"), F.count_if(rejected).alias("rejected_rows"))
+        wh.put(files.name, counts, load)
+    sums = wh.loads(files.name).where(F.col(LOAD) == load).agg(F.sum("loaded_rows"), F.sum("rejected_rows")).first()
+    return sums[0] or 0, sums[1] or 0
+
+
+def load_log_lines(wh: Warehouse, lines: DataFrame, paths: list[str] | None = None) -> tuple[int, int]:
+    """Load raw log lines (path, line_no, line) into stg_events; returns loaded and rejected rows."""
+    return _load(wh, raw_json.parse_log_lines(lines, paths), STG_EVENTS, QUARANTINE_LOG, LOADED_LOGS)
+
+
+def load_song_bodies(wh: Warehouse, bodies: DataFrame) -> tuple[int, int]:
+    """Load raw catalog files (path, body) into stg_songs; returns loaded and rejected rows."""
+    return _load(wh, raw_json.parse_song_bodies(bodies), STG_SONGS, QUARANTINE_SONGS, LOADED_SONGS)
+
+
+def read_log_paths(spark: SparkSession, location: str) -> list[str]:
+    """The JSON paths in a mapping file ``{"jsonpaths": [...]}``, one per column of stg_events."""
+    return json.loads(spark.read.text(location, wholetext=True).first().value)["jsonpaths"]
 
 
 def load_staging(
@@ -48,12 +77,10 @@ def load_staging(
     key name.  Rejects go to the two quarantine tables.  Returns loaded and
     rejected row counts per staging table.
     """
-    ev = _load_one(wh, raw_json.parse_log_lines(log_lines, log_paths), "stg_events", STG_EVENTS, QUARANTINE_LOG,
-                   ["path", "line_no", "line"])
-    so = _load_one(wh, raw_json.parse_song_bodies(song_bodies), "stg_songs", STG_SONGS, QUARANTINE_SONGS,
-                   ["path", "body"])
+    events = load_log_lines(wh, log_lines, log_paths)
+    songs = load_song_bodies(wh, song_bodies)
     return wh.spark.createDataFrame(
-        [("stg_events", ev[0], ev[1]), ("stg_songs", so[0], so[1])],
+        [("stg_events", *events), ("stg_songs", *songs)],
         "table_name string, loaded_rows bigint, rejected_rows bigint",
     )
 
@@ -67,17 +94,20 @@ def stage_typed(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
 # ---------------------------------------------------------------- star
 
 
-def _check_before_write(name: str, df: DataFrame) -> None:
+def staged_catalog(songs: DataFrame) -> DataFrame:
+    """Staged songs as the builds read them: raw files may lack the year, which the catalog writes as 0."""
+    return songs.fillna(0, ["year"])
+
+
+def check_dimension(name: str, df: DataFrame) -> None:
     """Stop before writing a dimension with over-width text or a null in a required column.
 
-    The columns in ``MAY_BE_NULL`` are left to the quality report.  The fact
-    is checked where it is built.
+    The fact is checked where it is built.
     """
     spec = BY_NAME[name]
     failed = []
-    required = [c for c in spec.required() if c not in MAY_BE_NULL.get(name, ())]
-    if required:
-        nulls = quality.null_counts(df, name, required).where(F.col("null_count") > 0)
+    if spec.required():
+        nulls = quality.null_counts(df, name, spec.required()).where(F.col("null_count") > 0)
         failed += [f"{r.column_name} null: {r.null_count}" for r in nulls.collect()]
     if spec.widths():
         over = quality.width_counts(df, name, spec.widths()).where(F.col("over_count") > 0)
@@ -105,14 +135,14 @@ def build_table(wh: Warehouse, name: str, events: DataFrame, catalog: DataFrame,
         start = 0
         if mode == "append" and wh.exists("songplays"):
             start = (wh.table("songplays").agg(F.max("id")).first()[0] if wh.count("songplays") else -1) + 1
-        fact = star.songplays_fact(events, wh.table("songs"), start)
-        wh.write(name, fact, mode=mode)
+        with star.checked_fact(star.fact_rows(events, wh.table("songs")), start) as fact:
+            wh.write(name, fact, mode=mode)
         _record(wh, name)
         return
     else:
         raise ValueError(f"unknown star table {name!r}")
     with stored_once(df, name) as rows:
-        _check_before_write(name, rows)
+        check_dimension(name, rows)
         wh.write(name, rows, mode=mode)
     _record(wh, name)
 
@@ -171,10 +201,17 @@ def run_etl(
     load_staging(
         wh, files.read_log_lines(spark, log_location), files.read_song_bodies(spark, song_location), log_paths
     )
-    build_star(wh, wh.table("stg_events"), wh.table("stg_songs"))
+    build_star(wh, wh.table("stg_events"), staged_catalog(wh.table("stg_songs")))
+    record_star_loads(wh)
     return wh.report(list(ALL_TABLES))
 
 
+def record_star_loads(wh: Warehouse) -> None:
+    """Record that the star holds every load so far."""
+    loads = [(wh.last_load(LOADED_LOGS.name), wh.last_load(LOADED_SONGS.name))]
+    wh.save(STAR_LOADS, wh.spark.createDataFrame(loads, "log_load bigint, song_load bigint"))
+
+
 # ---------------------------------------------------------------- jobs on (spark, source_dir)
 
 
@@ -222,7 +259,6 @@ def store_fact_by_artist_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the fact bucketed by artist and sorted by time, then read it back."""
     wh = Warehouse.scratch(spark)
     wh.create_all()
-    events = tables.listen_events(spark, source_dir)
-    fact = star.songplays_fact(events, star.songs_dim(tables.song_catalog(spark, source_dir)))
-    wh.write("songplays", fact, mode="overwrite")
+    with star.checked_fact(star.fact_rows_from(spark, source_dir)) as fact:
+        wh.write("songplays", fact, mode="overwrite")
     return wh.table("songplays")

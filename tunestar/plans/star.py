@@ -8,6 +8,9 @@ same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from tunestar.functions.timeparts import (
     part_weekday,
     part_year,
 )
-from tunestar.operators.ids import assign_dense_ids
+from tunestar.operators.ids import assign_dense_ids, dense_ids
 from tunestar.operators.relational import filter_plays, latest_rows, match_catalog, one_per_key
 from tunestar.sources import tables
 from tunestar.specs import FACT_COLUMNS, SONGPLAYS
@@ -163,7 +166,17 @@ def songplays_fact(events: DataFrame, songs: DataFrame, start_id: int = 0) -> Da
 
     The ids step materialises the fact once; the checks read that copy.
     """
-    fact = with_play_ids(fact_rows(events, songs), start_id)
+    return _checked(with_play_ids(fact_rows(events, songs), start_id))
+
+
+@contextmanager
+def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
+    """Fact ``rows`` with dense ids while the block runs, leaving no copy behind; raises BuildError on bad plays."""
+    with dense_ids(rows, FACT_ORDER, start_id) as fact:
+        yield _checked(fact.select("id", *FACT_COLUMNS))
+
+
+def _checked(fact: DataFrame) -> DataFrame:
     bad = fact_violations(fact)
     if bad:
         raise BuildError(f"songplays cannot be built: {bad}")
@@ -222,9 +235,8 @@ def fact_rows_from(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_songplays_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with ids, stored placed by artist and ordered by time, read back."""
-    events = tables.listen_events(spark, source_dir)
-    songs = songs_dim(tables.song_catalog(spark, source_dir))
-    return _stored(spark, "songplays", songplays_fact(events, songs))
+    with checked_fact(fact_rows_from(spark, source_dir)) as fact:
+        return _stored(spark, "songplays", fact)
 
 
 def assign_play_ids(spark: SparkSession, source_dir: str, stored_max: int = -1) -> DataFrame:

@@ -60,12 +60,12 @@ def parse_documents(
     # Of a repeated key the last value counts, as in most JSON readers.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value.  So the text is the first element
-    # of a list that ends with the text's length: only if nothing but one value
-    # stands before the length is it found as the second and last element.
+    # of a list that ends with a hash of the text, which no text can foresee:
+    # only if nothing but one value stands before it is it the second and last element.
     parsed = df.select(
         *keep_cols,
         text.alias("_text"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]"))).alias("_doc"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]"))).alias("_doc"),
     )
     docs = parsed.select(
         *keep_cols,
@@ -73,7 +73,7 @@ def parse_documents(
         (
             F.col("_text").rlike(r"^\s*\{")
             & F.col("_doc").isNotNull()
-            & F.coalesce(F.try_variant_get("_doc", "$[1]", "int") == F.length("_text"), F.lit(False))
+            & F.coalesce(F.try_variant_get("_doc", "$[1]", "bigint") == F.xxhash64("_text"), F.lit(False))
             & F.try_variant_get("_doc", "$[2]", "variant").isNull()
         ).alias("_object"),
         F.try_variant_get("_doc", "$[0]", "variant").alias("_obj"),

@@ -34,6 +34,7 @@ class TableSpec:
     sort_by: str | None = None
     distribute_by: str | None = None
     references: tuple[tuple[str, str, str], ...] = field(default_factory=tuple)
+    by_load: bool = False  # stored in one partition per load, so that a repeated load replaces its own rows
 
     @property
     def names(self) -> list[str]:
@@ -76,6 +77,7 @@ STG_EVENTS = TableSpec(
         Col("userAgent", width=256),
         Col("userId", BIGINT),
     ),
+    by_load=True,
 )
 
 STG_SONGS = TableSpec(
@@ -92,6 +94,7 @@ STG_SONGS = TableSpec(
         Col("duration", WHOLE),
         Col("year", INT),
     ),
+    by_load=True,
 )
 
 TIME = TableSpec(
@@ -174,7 +177,15 @@ STAR = (TIME, ARTISTS, SONGS, USERS, SONGPLAYS)
 CREATE_ORDER = (STG_EVENTS, STG_SONGS, TIME, ARTISTS, SONGS, USERS, SONGPLAYS)
 # Drop order: dependents first.
 DROP_ORDER = (STG_EVENTS, STG_SONGS, SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
-BY_NAME = {s.name: s for s in CREATE_ORDER}
+
+# Beside each staging table: the raw documents it rejected, and the files it has taken.
+QUARANTINE_LOG = TableSpec("quarantine_log_lines", (Col("path"), Col("line_no", INT), Col("line"), Col("reason")), by_load=True)
+QUARANTINE_SONGS = TableSpec("quarantine_song_files", (Col("path"), Col("body"), Col("reason")), by_load=True)
+_FILE_COUNTS = (Col("path"), Col("loaded_rows", BIGINT), Col("rejected_rows", BIGINT))
+LOADED_LOGS = TableSpec("loaded_log_files", _FILE_COUNTS, by_load=True)
+LOADED_SONGS = TableSpec("loaded_song_files", _FILE_COUNTS, by_load=True)
+LOAD_RECORDS = (QUARANTINE_LOG, QUARANTINE_SONGS, LOADED_LOGS, LOADED_SONGS)
+BY_NAME = {s.name: s for s in (*CREATE_ORDER, *LOAD_RECORDS)}
 
 # Columns of the fact without its id, in table order.
 FACT_COLUMNS = [c for c in SONGPLAYS.names if c != "id"]

@@ -13,6 +13,9 @@ results by column position, and stores each table in its declared layout:
   merges small partitions so small tables do not scatter into many files.
 * the dimensions are written in the order of their sort key, which keeps
   Parquet min/max statistics tight for data skipping.
+* what a load brings (staging rows, rejected documents, the list of its
+  files) has a partition per load.  ``put`` replaces that partition, so a load
+  that stopped part way and runs again leaves no row twice.
 """
 
 from __future__ import annotations
@@ -22,15 +25,15 @@ import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestar.session import scratch_path, shuffle_partitions
-from tunestar.specs import BY_NAME, CREATE_ORDER, DROP_ORDER, TableSpec
+from tunestar.specs import BY_NAME, CREATE_ORDER, DROP_ORDER, LOAD_RECORDS, TableSpec
 
-
-#: Tables beside the declared ones that describe one load or build.
+#: Tables that record finished tables of a build, and the loads that the star holds.
 BUILD_LOG = "build_log"
-QUARANTINE_LOG = "quarantine_log_lines"
-QUARANTINE_SONGS = "quarantine_song_files"
+STAR_LOADS = "star_loads"
+LOAD = "load_id"
 
 
 class Warehouse:
@@ -56,8 +59,20 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
+        """The table's declared columns."""
+        stored = self.spark.table(self.qualified(name))
+        return stored.drop(LOAD) if name in BY_NAME and BY_NAME[name].by_load else stored
+
+    def loads(self, name: str) -> DataFrame:
+        """A staging table or load record with the number of the load that brought each row."""
+        if not self.exists(name):
+            self.create(BY_NAME[name])
         return self.spark.table(self.qualified(name))
 
+    def last_load(self, name: str) -> int:
+        """The greatest load number in ``name``, 0 when it has none."""
+        return self.loads(name).agg(F.max(LOAD)).first()[0] or 0
+
     def count(self, name: str) -> int:
         return self.table(name).count() if self.exists(name) else 0
 
@@ -65,12 +80,14 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def create(self, spec: TableSpec) -> None:
-        layout = ""
+        layout, ddl = "", spec.ddl
+        if spec.by_load:
+            layout, ddl = f" PARTITIONED BY ({LOAD})", f"{ddl}, {LOAD} bigint"
         if spec.distribute_by:
             layout = (
                 f" CLUSTERED BY (`{spec.distribute_by}`) SORTED BY (`{spec.sort_by}`) INTO {self.buckets} BUCKETS"
             )
-        self._create(spec.name, spec.ddl, layout)
+        self._create(spec.name, ddl, layout)
 
     def _create(self, name: str, ddl: str, layout: str = "") -> None:
         """Create a table, in a new folder when an earlier application left files in the usual one.
@@ -95,7 +112,7 @@ class Warehouse:
 
         What earlier loads rejected and earlier builds recorded goes as well.
         """
-        for name in (BUILD_LOG, QUARANTINE_LOG, QUARANTINE_SONGS):
+        for name in (BUILD_LOG, STAR_LOADS, *[s.name for s in LOAD_RECORDS]):
             self.drop(name)
         for spec in DROP_ORDER:
             self.drop(spec.name)
@@ -109,6 +126,8 @@ class Warehouse:
         spec = BY_NAME.get(name)
         if spec is None:
             return df
+        if spec.by_load:  # rows that no load brought count as load 0
+            return df.select(*spec.names, LOAD if LOAD in df.columns else F.lit(0).cast("long").alias(LOAD))
         df = df.select(*spec.names)
         if spec.distribute_by:
             return df.hint("rebalance", spec.distribute_by)
@@ -124,6 +143,21 @@ class Warehouse:
             self.create(BY_NAME[name])
         self.layout(name, df).write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
 
+    def put(self, name: str, df: DataFrame, load: int) -> None:
+        """Make ``df`` the rows that load number ``load`` brought to a staging table or load record."""
+        if not self.exists(name):
+            self.create(BY_NAME[name])
+        view = f"load_{uuid.uuid4().hex}"
+        df.select(*BY_NAME[name].names).createOrReplaceTempView(view)
+        try:
+            df.sparkSession.sql(f"INSERT OVERWRITE {self.qualified(name)} PARTITION ({LOAD} = {int(load)}) SELECT * FROM {view}")
+        finally:
+            df.sparkSession.catalog.dropTempView(view)
+
+    def append_missing(self, name: str, df: DataFrame, key: str) -> None:
+        """Append the rows whose ``key`` the table lacks, so that a repeated append adds nothing."""
+        self.write(name, df.join(self.table(name).select(key), key, "left_anti"), mode="append")
+
     def save(self, name: str, df: DataFrame, mode: str = "append") -> None:
         """Write an undeclared table (quarantine, reports) by name."""
         if not self.exists(name):
