@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import tempfile
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -206,3 +207,30 @@ def test_file_cut_off_inside_a_letter_is_set_aside(spark, tmp_path):
     (tmp_path / "cut.json").write_bytes('{"title": "é'.encode()[:-1])
     parsed = raw_json.parse_song_bodies(files.read_song_bodies(spark, str(tmp_path)))
     assert {r["path"].rsplit("/", 1)[1]: r["_reason"] for r in parsed.collect()} == {"good.json": None, "cut.json": "not_json"}
+
+
+def test_text_after_the_object_is_rejected_even_if_it_holds_the_texts_length(spark):
+    rows = [("p", 1, '{"ts":1},13]x'), ("p", 2, '{"ts":1} {"ts":2}'), ("p", 3, ' {"ts":1} ')]
+    parsed = raw_json.parse_log_lines(spark.createDataFrame(rows, "path string, line_no int, line string"))
+    assert {r.line_no: r._reason for r in parsed.collect()} == {1: "not_json", 2: "not_json", 3: None}
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark):
+    """Made-up log files, one of which is cut into many splits."""
+    root = tempfile.mkdtemp(prefix="tunestar-lines-")
+    texts = {"large.json": [f"line {i} é" * (i % 9) for i in range(5000)], "small.json": ["a", "", "b\r", ""], "empty.json": []}
+    for name, lines in texts.items():
+        with open(os.path.join(root, name), "w", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    with open(os.path.join(root, "open.json"), "wb") as fh:
+        fh.write(b"x\ncut \xc3")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = files.read_log_lines(spark, root)
+        assert spark.read.text(root).rdd.getNumPartitions() > 5
+        got = {(r.path.rsplit("/")[-1], r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(name, i): line.rstrip("\r") for name, lines in texts.items() for i, line in enumerate(lines, start=1)}
+    assert got == want | {("open.json", 1): "x", ("open.json", 2): "cut \ufffd"}

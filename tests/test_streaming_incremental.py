@@ -12,6 +12,7 @@ from tunestar import incremental
 from tunestar.plans import activity, star
 from tunestar.sources import raw_json, tables
 from tunestar.streaming import log_stream
+from tunestar.warehouse import Warehouse
 
 
 def _land(df, key, root, waves=3):
@@ -118,18 +119,41 @@ def test_log_ingest_equals_batch_load(spark, sf001):
     assert _rows(result) == _rows(raw_json.load_log_events(lines))
 
 
-def test_incremental_load_survives_an_interrupted_run(spark, sf001):
+def test_incremental_load_survives_an_interrupted_run(spark, sf001, monkeypatch):
     lines = tables.log_files(spark, sf001)
     paths = sorted(r[0] for r in lines.select("path").distinct().collect())
-    load = incremental.LogLoad(spark, tempfile.mkdtemp(prefix="tunestar-inc-"))
-    load.run(lines.where(F.col("path").isin(paths[:30])))
-    # An interrupted run: files 30-50 written but never recorded.
-    load.write_files(lines.where(F.col("path").isin(paths[30:50])))
-    manifest = load.run(lines)
-    again = load.run(lines)
-    assert manifest.count() == again.count() == len(paths)
-    assert _rows(load.events()) == _rows(raw_json.load_log_events(lines))
-    assert _rows(load.rejects()) == _rows(raw_json.quarantine_log_lines(lines))
+    wh = Warehouse.scratch(spark)
+    incremental.load_new_log_files(wh, lines.where(F.col("path").isin(paths[:30])))
+    # An interrupted run: the rows of files 30-50 are written, but the files are never listed.
+    put = Warehouse.put
+
+    def stop_at_the_list(self, name, df, load):
+        if name == "loaded_log_files":
+            raise InterruptedError
+        put(self, name, df, load)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "put", stop_at_the_list)
+        with pytest.raises(InterruptedError):
+            incremental.load_new_log_files(wh, lines.where(F.col("path").isin(paths[30:50])))
+    listed = incremental.load_new_log_files(wh, lines)
+    again = incremental.load_new_log_files(wh, lines)
+    assert listed.count() == again.count() == len(paths)
+    assert _rows(wh.table("stg_events")) == _rows(raw_json.load_log_events(lines))
+    assert _rows(wh.table("quarantine_log_lines")) == _rows(raw_json.quarantine_log_lines(lines))
+
+
+def test_listener_batches_read_no_earlier_output(spark, sf0001, monkeypatch):
+    """While a batch runs, no stored batch is read: what was seen is in the state store."""
+    events = tables.listen_events(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="tunestar-stream-")
+    writes, write, read = [], log_stream.write_batch, log_stream.read_batches
+    monkeypatch.setattr(log_stream, "write_batch", lambda *a: (writes.append("write"), write(*a)))
+    monkeypatch.setattr(log_stream, "read_batches", lambda *a: (writes.append("read"), read(*a))[1])
+    for landing in _land(events, "log_file", root, waves=2):
+        writes.clear()
+        log_stream.daily_listeners(spark, landing, f"{root}/out")
+        assert writes[-2:] == ["read", "read"] and set(writes[:-2]) == {"write"}
 
 
 def test_users_merge_is_order_free_and_idempotent(spark, events):

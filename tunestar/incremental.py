@@ -1,11 +1,10 @@
 """Loading the log file by file as files arrive, and merging users per file.
 
 Incremental load
-    Rows of each log file are written to a folder partitioned by the file's
-    path, replacing whatever an interrupted earlier attempt left there, and
-    only then is the file recorded in a manifest.  Readers see only files in
-    the manifest.  A run loads every file not yet recorded, so a stopped run
-    started again loads each file exactly once.
+    A run loads every log file that no earlier run has listed into the
+    warehouse's staging and quarantine tables.  Its rows have a partition of
+    their own and its files are listed last, so a stopped run started again
+    replaces what it had written and loads each file exactly once.
 
 Users merge
     Each merge keeps, per listener, the play that is latest by (ts, level,
@@ -20,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar import pipeline
 from tunestar.functions.timeparts import epoch_to_timestamp
 from tunestar.operators.relational import filter_plays, nulls_last_struct
-from tunestar.sources import raw_json, tables
-from tunestar.specs import STG_EVENTS
-from tunestar.session import scratch_path, stored_once
-
-_STG_DDL = ", ".join(f"`{c.name}` {c.type}" for c in STG_EVENTS.columns)
+from tunestar.session import scratch_path
+from tunestar.sources import tables
+from tunestar.specs import LOADED_LOGS
+from tunestar.warehouse import Warehouse
 
 
 def _join(*parts: str) -> str:
@@ -42,69 +41,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-class LogLoad:
-    """State of an incremental log load under one folder."""
-
-    MANIFEST_SCHEMA = "path string, loaded_rows bigint, rejected_rows bigint"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.rows_dir = _join(self.root, "stg_events")
-        self.rejects_dir = _join(self.root, "quarantine")
-        self.manifest_dir = _join(self.root, "manifest")
-
-    def manifest(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.manifest_dir, self.MANIFEST_SCHEMA)
-
-    def pending(self, lines: DataFrame) -> DataFrame:
-        done = self.manifest().select("path")
-        return lines.join(done, "path", "left_anti")
-
-    def write_files(self, lines: DataFrame) -> DataFrame:
-        """Write rows and rejects of these lines, replacing their files' partitions.
-
-        Returns per-path counts of this write; nothing is recorded yet.
-        """
-        with stored_once(raw_json.parse_log_lines(lines), "log-lines") as parsed:
-            loaded = parsed.where(F.col(raw_json.REASON).isNull()).select(
-                *STG_EVENTS.names, F.col("path").alias("source_path")
-            )
-            rejected = raw_json.rejected_rows(parsed, ["path", "line_no", "line"]).withColumn(
-                "source_path", F.col("path")
-            )
-            for df, target in ((loaded, self.rows_dir), (rejected, self.rejects_dir)):
-                df.hint("rebalance", "source_path").write.mode("overwrite").option(
-                    "partitionOverwriteMode", "dynamic"
-                ).partitionBy("source_path").parquet(target)
-            counts = parsed.groupBy("path").agg(
-                F.count_if(F.col(raw_json.REASON).isNull()).alias("loaded_rows"),
-                F.count_if(F.col(raw_json.REASON).isNotNull()).alias("rejected_rows"),
-            )
-            # One row per log file: small enough to hold until the commit.
-            return self.spark.createDataFrame(counts.collect(), self.MANIFEST_SCHEMA)
-
-    def commit(self, counts: DataFrame) -> None:
-        counts.write.mode("append").parquet(self.manifest_dir)
-
-    def run(self, lines: DataFrame) -> DataFrame:
-        """Load every file not yet recorded, then record them."""
-        todo = self.pending(lines)
-        if todo.limit(1).count():
-            self.commit(self.write_files(todo))
-        return self.manifest()
-
-    def events(self) -> DataFrame:
-        """stg_events rows of recorded files only."""
-        rows = _read_or_empty(self.spark, self.rows_dir, f"{_STG_DDL}, source_path string")
-        done = self.manifest().select(F.col("path").alias("source_path"))
-        return rows.join(done, "source_path", "left_semi").drop("source_path")
-
-    def rejects(self) -> DataFrame:
-        schema = "path string, line_no int, line string, reason string, source_path string"
-        rows = _read_or_empty(self.spark, self.rejects_dir, schema)
-        done = self.manifest().select(F.col("path").alias("source_path"))
-        return rows.join(done, "source_path", "left_semi").drop("source_path")
+def load_new_log_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Load the log files not yet listed; returns (path, loaded_rows, rejected_rows) of every file so far."""
+    new = lines.join(wh.loads(LOADED_LOGS.name).select("path"), "path", "left_anti")
+    if not new.isEmpty():
+        pipeline.load_log_lines(wh, new)
+    return wh.table(LOADED_LOGS.name)
 
 
 # ---------------------------------------------------------------- users merge
@@ -184,9 +126,8 @@ class UsersStore:
 
 
 def incremental_log_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First run of an incremental load into a new state folder: every file is new."""
-    load = LogLoad(spark, scratch_path(spark, "log-load"))
-    return load.run(tables.log_files(spark, source_dir))
+    """First run of an incremental load into a new warehouse: every file is new."""
+    return load_new_log_files(Warehouse.scratch(spark), tables.log_files(spark, source_dir))
 
 
 def upsert_users_by_file(spark: SparkSession, source_dir: str) -> DataFrame:

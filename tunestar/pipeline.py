@@ -35,13 +35,15 @@ ALL_TABLES = ("stg_events", "stg_songs", *STAR_ORDER)
 # ---------------------------------------------------------------- staging
 
 
-def _load(wh: Warehouse, parsed: DataFrame, staging: TableSpec, rejects: TableSpec, files: TableSpec) -> tuple[int, int]:
+def _load(
+    wh: Warehouse, parsed: DataFrame, staging: TableSpec, rejects: TableSpec, files: TableSpec, load: int | None = None
+) -> tuple[int, int]:
     """One load of parsed documents: the rows, the rejects and last the list of its files.
 
     A load counts once its files are listed.  Until then the next load has the
     same number and replaces what this one wrote.  Returns loaded and rejected rows.
     """
-    load = wh.last_load(files.name) + 1
+    load = load or wh.last_load(files.name) + 1
     rejected = F.col(raw_json.REASON).isNotNull()
     with stored_once(parsed, staging.name) as rows:
         wh.put(staging.name, raw_json.loaded_rows(rows, staging), load)
@@ -52,9 +54,14 @@ def _load(wh: Warehouse, parsed: DataFrame, staging: TableSpec, rejects: TableSp
     return sums[0] or 0, sums[1] or 0
 
 
-def load_log_lines(wh: Warehouse, lines: DataFrame, paths: list[str] | None = None) -> tuple[int, int]:
-    """Load raw log lines (path, line_no, line) into stg_events; returns loaded and rejected rows."""
-    return _load(wh, raw_json.parse_log_lines(lines, paths), STG_EVENTS, QUARANTINE_LOG, LOADED_LOGS)
+def load_log_lines(
+    wh: Warehouse, lines: DataFrame, paths: list[str] | None = None, load: int | None = None
+) -> tuple[int, int]:
+    """Load raw log lines (path, line_no, line) into stg_events; returns loaded and rejected rows.
+
+    ``load`` repeats or sets the load's number; by default it is the next one.
+    """
+    return _load(wh, raw_json.parse_log_lines(lines, paths), STG_EVENTS, QUARANTINE_LOG, LOADED_LOGS, load)
 
 
 def load_song_bodies(wh: Warehouse, bodies: DataFrame) -> tuple[int, int]:

@@ -1,31 +1,45 @@
-"""Source jobs on (spark, source_dir): typing raw logs and catalog files.
+"""Source jobs on (spark, source_dir): loading raw logs and catalog files.
 
-``load_*`` return the typed rows a load keeps; ``quarantine_*`` the rows it
-sets aside with their reason.  The staging pipeline writes both outputs
-from one parse (see ``tunestar.pipeline``).
+Each load fills the staging table and the quarantine table of a new warehouse
+from one parse; a job returns the one it is named for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunestar import pipeline
 from tunestar.sources import raw_json, tables
+from tunestar.specs import QUARANTINE_LOG, QUARANTINE_SONGS, STG_EVENTS, STG_SONGS
+from tunestar.warehouse import Warehouse
+
+
+def _loaded_log(spark: SparkSession, source_dir: str) -> Warehouse:
+    wh = Warehouse.scratch(spark)
+    pipeline.load_log_lines(wh, tables.log_files(spark, source_dir))
+    return wh
+
+
+def _loaded_songs(spark: SparkSession, source_dir: str) -> Warehouse:
+    wh = Warehouse.scratch(spark)
+    pipeline.load_song_bodies(wh, tables.song_files(spark, source_dir))
+    return wh
 
 
 def load_log_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_json.load_log_events(tables.log_files(spark, source_dir))
+    return _loaded_log(spark, source_dir).table(STG_EVENTS.name)
 
 
 def quarantine_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_json.quarantine_log_lines(tables.log_files(spark, source_dir))
+    return _loaded_log(spark, source_dir).table(QUARANTINE_LOG.name)
 
 
 def load_song_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_json.load_song_files(tables.song_files(spark, source_dir))
+    return _loaded_songs(spark, source_dir).table(STG_SONGS.name)
 
 
 def quarantine_song_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_json.quarantine_song_files(tables.song_files(spark, source_dir))
+    return _loaded_songs(spark, source_dir).table(QUARANTINE_SONGS.name)
 
 
 def log_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ and keeps its progress in a checkpoint folder, so a stopped job restarts
 where it left off.  Output is written per micro-batch into a folder named by
 the batch id and overwritten if that batch runs again after a failure: a
 restarted batch replaces its own output, so every file is counted exactly
-once.  State that crosses batches (the listener-days already seen) is itself
-stored per batch and read back from the batches before the current one.
+once.  Rows that belong to the warehouse go into its tables.
 
 Rules that depend on the order of the log files go by file name when the
 stored results are read, so no result depends on how files fall into batches.
@@ -20,15 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunestar import pipeline
 from tunestar.functions.timeparts import epoch_hour_start, epoch_to_date, epoch_to_timestamp
-from tunestar.operators.ids import assign_dense_ids
-from tunestar.operators.relational import filter_plays
+from tunestar.operators.relational import PLAY_PAGE, filter_plays
 from tunestar.operators.sequences import day_chunk, running_max
 from tunestar.plans import star
 from tunestar.plans.activity import sessionize_by_gap
-from tunestar.session import stored_once
-from tunestar.sources import raw_json
-from tunestar.specs import FACT_COLUMNS, STG_EVENTS
+from tunestar.specs import BY_NAME, SONGPLAYS, STG_EVENTS
+from tunestar.warehouse import Warehouse
 
 EVENT_SCHEMA = (
     "artist string, auth string, firstName string, gender string, itemInSession int, lastName string, "
@@ -82,37 +80,49 @@ def run(
 
 
 def ingest_log_lines(spark: SparkSession, landing: str, out: str, once: bool = True):
-    """Parse landing log lines into stg_events and quarantine folders under ``out``."""
-    spec_cols = ", ".join(f"`{c.name}` {c.type}" for c in STG_EVENTS.columns)
+    """Load landing log lines into the staging and quarantine tables of the warehouse at ``out``/warehouse.
+
+    Each batch is one load, numbered like the batch, so a repeated batch
+    replaces its own rows.  Only the stream may load logs into this warehouse.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with stored_once(raw_json.parse_log_lines(batch), "log-lines") as parsed:
-            write_batch(raw_json.loaded_rows(parsed, STG_EVENTS), _join(out, "stg_events"), batch_id)
-            write_batch(raw_json.rejected_rows(parsed, ["path", "line_no", "line"]), _join(out, "quarantine"), batch_id)
+        pipeline.load_log_lines(Warehouse(batch.sparkSession, _join(out, "warehouse")), batch, load=batch_id + 1)
 
     run(read_landing(spark, landing, LINE_SCHEMA), handle, _join(out, "_checkpoint"), once)
-    return read_batches(spark, _join(out, "stg_events"), spec_cols).drop(BATCH)
+    return _streamed(spark, out, STG_EVENTS.name)
+
+
+def _streamed(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A table that a stream's own session has written to."""
+    wh = Warehouse(spark, _join(out, "warehouse"))
+    if not wh.exists(name):
+        wh.create(BY_NAME[name])
+    spark.catalog.refreshTable(wh.qualified(name))
+    return wh.table(name)
 
 
 # ---------------------------------------------------------------- fact append
 
 
 def append_fact(spark: SparkSession, landing: str, songs: DataFrame, out: str, once: bool = True):
-    """Match arriving plays against the songs dimension and append fact rows.
+    """Match arriving plays against the songs dimension and append them to the
+    songplays table of the warehouse at ``out``/warehouse.
 
     Ids are dense within a batch and start at batch_id * 2^32, so they are
-    unique across batches and the same if a batch runs again.
+    unique across batches and the same if a batch runs again; a repeated batch
+    adds only the rows that are not there yet.
     """
-    fact_schema = "id bigint, start_time timestamp_ntz, user_id bigint, level string, song_id string, " \
-        "artist_id string, session_id bigint, location string, user_agent string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = star.fact_rows(batch, songs)
-        ided = assign_dense_ids(rows, star.FACT_ORDER, start=batch_id << 32)
-        write_batch(ided.select("id", *FACT_COLUMNS), _join(out, "songplays"), batch_id)
+        wh = Warehouse(batch.sparkSession, _join(out, "warehouse"))
+        if not wh.exists("songplays"):
+            wh.create(SONGPLAYS)
+        with star.checked_fact(star.fact_rows(batch, songs), batch_id << 32) as fact:
+            wh.append_missing("songplays", fact, "id", F.col("id") >= batch_id << 32)
 
     run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
-    return read_batches(spark, _join(out, "songplays"), fact_schema).drop(BATCH)
+    return _streamed(spark, out, "songplays")
 
 
 # ---------------------------------------------------------------- hourly plays with a lateness allowance
@@ -155,42 +165,35 @@ def hourly_plays(spark: SparkSession, landing: str, out: str, late_seconds: int
 def daily_listeners(spark: SparkSession, landing: str, out: str, once: bool = True):
     """Distinct listeners and plays per UTC day, updated by late events.
 
-    The listener-days already seen are the state.  They are stored
-    partitioned by date, and each batch reads back only the dates it
-    touches (a handful, bounded by the days its files span), so a batch
-    costs the same however long the history.
+    The listener-days already seen are the state of a streaming
+    deduplication, kept in Spark's state store: a batch looks up its own rows
+    there and reads no earlier output.  What it finds new is counted per day.
+    Plays need no state and have a stream of their own.  Where the state
+    outgrows the executors' memory, set the session's state store to RocksDB.
     """
-    pairs_root, plays_root = _join(out, "listener_days"), _join(out, "plays")
+    listeners_root, plays_root = _join(out, "listeners"), _join(out, "plays")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
-            epoch_to_date("ts").alias("activity_date"), "userId", "page"
-        )
-        pairs = rows.select("activity_date", "userId").distinct()
-        days = [r[0] for r in pairs.select("activity_date").distinct().collect()]
-        seen = read_batches(spark, pairs_root, "userId bigint, activity_date date", before=batch_id)
-        seen = seen.where(F.col("activity_date").isin(days)).drop(BATCH)
-        new_pairs = pairs.join(seen, ["activity_date", "userId"], "left_anti")
-        new_pairs.repartition("activity_date").write.mode("overwrite").partitionBy("activity_date").parquet(
-            _join(pairs_root, f"{BATCH}={batch_id}")
-        )
-        write_batch(
-            rows.groupBy("activity_date").agg(F.count_if(F.col("page") == "NextSong").alias("plays")),
-            plays_root,
-            batch_id,
-        )
+    def known() -> DataFrame:
+        rows = read_landing(spark, landing, EVENT_SCHEMA).where("userId IS NOT NULL AND ts IS NOT NULL")
+        return rows.select(epoch_to_date("ts").alias("activity_date"), "userId", "page")
 
-    run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
-    listeners = read_batches(spark, pairs_root, "userId bigint, activity_date date").groupBy("activity_date").agg(
-        F.count("*").alias("listeners")
-    )
-    plays = read_batches(spark, plays_root, "activity_date date, plays bigint").groupBy("activity_date").agg(
-        F.sum("plays").cast("long").alias("plays")
-    )
-    return listeners.join(plays, "activity_date", "full").select(
-        "activity_date", F.coalesce("listeners", F.lit(0)).alias("listeners"),
-        F.coalesce("plays", F.lit(0)).cast("long").alias("plays"),
-    )
+    def count_listeners(new: DataFrame, batch_id: int) -> None:
+        write_batch(new.groupBy("activity_date").agg(F.count("*").alias("listeners")), listeners_root, batch_id)
+
+    def count_plays(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("activity_date").agg(F.count_if(F.col("page") == PLAY_PAGE).alias("plays"))
+        write_batch(counts, plays_root, batch_id)
+
+    first_seen = known().select("activity_date", "userId").dropDuplicates()
+    run(first_seen, count_listeners, _join(out, "_checkpoint_listeners"), once)
+    run(known(), count_plays, _join(out, "_checkpoint_plays"), once)
+
+    def total(root: str, name: str) -> DataFrame:
+        stored = read_batches(spark, root, f"activity_date date, {name} bigint")
+        return stored.groupBy("activity_date").agg(F.sum(name).cast("long").alias(name))
+
+    # Both streams may be at different files while they run; drained, they hold the same dates.
+    return total(listeners_root, "listeners").join(total(plays_root, "plays"), "activity_date")
 
 
 # ---------------------------------------------------------------- session windows

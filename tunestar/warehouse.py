@@ -24,7 +24,7 @@ import hashlib
 import uuid
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.session import scratch_path, shuffle_partitions
@@ -154,9 +154,13 @@ class Warehouse:
         finally:
             df.sparkSession.catalog.dropTempView(view)
 
-    def append_missing(self, name: str, df: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` the table lacks, so that a repeated append adds nothing."""
-        self.write(name, df.join(self.table(name).select(key), key, "left_anti"), mode="append")
+    def append_missing(self, name: str, df: DataFrame, key: str, among: Column | None = None) -> None:
+        """Append the rows whose ``key`` the table lacks, so that a repeated append adds nothing.
+
+        ``among`` can name the only stored rows that may have these keys.
+        """
+        stored = self.table(name) if among is None else self.table(name).where(among)
+        self.write(name, df.join(stored.select(key), key, "left_anti"), mode="append")
 
     def save(self, name: str, df: DataFrame, mode: str = "append") -> None:
         """Write an undeclared table (quarantine, reports) by name."""
