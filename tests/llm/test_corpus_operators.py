@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -90,17 +91,41 @@ def test_private_data_patterns(spark):
     assert row.base_sha256 == hashlib.sha256(private_data.written(private_data.pattern_spans(text)).encode()).hexdigest()
 
 
-def test_private_data_field_finds_what_a_pattern_misses(spark):
+def test_private_data_field_finds_numbers_restated_in_other_forms(spark):
+    """All numbers are made up for the test."""
     draw = random.Random(3)
-    phones = [f"+1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}" for _ in range(200)]
-    rows = [(i, f"please call {p} today or room {i % 90}") for i, p in enumerate(phones)]
-    rows += [(300 + i, f"paid with 4111111111111111 in shop {i}") for i in range(100)]
-    # the digits that follow make the pattern's match too long to be a phone number
-    rows.append((999, "call +1 (312) 555-0188 4000123412341234 now"))
+    rows, restated = [], {}
+    for i in range(400):
+        area, line = draw.randint(200, 999), f"555-{draw.randint(1000, 9999)}"
+        text = f"please call +1 ({area}) {line} today or room {i % 90}"
+        if i % 4 == 0:  # the same number without its country code, far from the first
+            again = draw.choice([f"({area}) {line}", f"{area}-{line}"])
+            text += " and so on" * 50 + " or "
+            restated[i] = f"phone:{len(text)}:{len(text) + len(again)}"
+            text += again
+        elif i % 4 == 1:  # a number that repeats nothing
+            text += f" about part {draw.randint(200, 999)}-555-{draw.randint(1000, 9999)}"
+        rows.append((i, text))
     found = {r.doc_id: r for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found[999].n_phone == 0
-    assert "phone:5:22" in found[999].spans
-    assert all(len(found[i].spans.split(",")) == 1 for i in range(200))
+    assert all(found[i].n_phone == 1 for i in range(400))
+    hits = sum(span in found[i].spans.split(",") for i, span in restated.items())
+    assert hits >= 0.9 * len(restated)
+    assert sum("," in found[i].spans for i in range(400) if i not in restated) <= 3
+
+
+def test_private_data_marks_secrets(spark):
+    """The key is made up for the test."""
+    key = "4d44c79e8bf7c55759c4958dd60ed83d2ef8cd4e"
+    rows = [(i, f'set token = "{key[i % 20 :]}" and 3 more') for i in range(60)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.spans == f"secret:13:{13 + 40 - r.doc_id % 20}" for r in found)
+
+
+def test_private_data_takes_time_in_proportion_to_the_text():
+    for text in ("\u6f22" * 1_000_000, "a@" * 300_000, "+1" * 300_000, "1." * 300_000, "0" * 9000 + ".1.1.1"):
+        start = time.monotonic()
+        private_data.Graph([text])
+        assert time.monotonic() - start < 10
 
 
 def test_language_model_base_score_and_gain(docs, texts):
