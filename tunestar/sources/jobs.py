@@ -30,6 +30,17 @@ def load_log_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded_log(spark, source_dir).table(STG_EVENTS.name)
 
 
+def load_log_by_paths(spark: SparkSession, lines: DataFrame, mapping: str) -> DataFrame:
+    """Raw log lines of any layout in a new warehouse's stg_events.
+
+    ``mapping`` is the location of a JSON file ``{"jsonpaths": [...]}`` with one
+    path per column of the table.
+    """
+    wh = Warehouse.scratch(spark)
+    pipeline.load_log_lines(wh, lines, pipeline.read_log_paths(spark, mapping))
+    return wh.table(STG_EVENTS.name)
+
+
 def quarantine_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded_log(spark, source_dir).table(QUARANTINE_LOG.name)
 
