@@ -300,7 +300,7 @@ def learn(texts: list[str]) -> dict[str, np.ndarray]:
 
 
 def find_private_data(docs: DataFrame, sample_size: int = TRAINING_DOCS) -> DataFrame:
-    """Per row of ``docs``: counts and digest of the pattern matches, and all spans.
+    """Per row of ``docs``: counts and digest of the pattern matches, and all spans with their number.
 
     Positions count characters; ends are exclusive.  Null and empty texts have
     no spans.  Columns other than doc_id and text are ignored.
@@ -315,16 +315,17 @@ def find_private_data(docs: DataFrame, sample_size: int = TRAINING_DOCS) -> Data
                 graph = Graph(texts)
                 base = [written(s) for s in graph.base]
                 counts = [[sum(s[0] == kind for s in spans) for spans in graph.base] for kind in range(len(KINDS))]
-                spans = [written(a + b) for a, b in zip(graph.base, added_spans(graph, model, texts), strict=True)]
+                spans = [a + b for a, b in zip(graph.base, added_spans(graph, model, texts), strict=True)]
                 digests = [hashlib.sha256(text.encode()).hexdigest() for text in base]
                 yield pa.record_batch(
-                    [part["doc_id"], *(pa.array(c, pa.int64()) for c in counts), pa.array(digests), pa.array(spans)],
-                    names=["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans"],
+                    [part["doc_id"], *(pa.array(c, pa.int64()) for c in counts), pa.array(digests)]
+                    + [pa.array([written(s) for s in spans]), pa.array([len(s) for s in spans], pa.int64())],
+                    names=["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans", "n_spans"],
                 )
 
     columns = ", ".join(f"n_{kind} long" for kind in KINDS)
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {key}, {columns}, base_sha256 string, spans string")
+    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {key}, {columns}, base_sha256 string, spans string, n_spans long")
 
 
 def private_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
