@@ -315,3 +315,33 @@ def test_shared_lines_keep_one_occurrence(spark):
     assert "All rights" in got[0].text
     assert all(got[i].text == f"own line number {i}\nlast {i} words stay" for i in range(1, 40))
     assert all(got[100 + i].n_removed == 0 for i in range(30))
+
+
+def test_short_benchmark_items_are_found_inside_texts(spark):
+    docs = spark.createDataFrame(
+        [(1, "He asked: what is the capital? Nobody knew."), (2, "somewhat is the capitalist"), (3, "yes"), (4, "yes and no"),
+         (5, "What is the capital"), (6, "what is the capitals; what is the capital")],
+        "doc_id long, text string",
+    )
+    items = spark.createDataFrame([(1, "What is the capital?"), (2, "Yes.")], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.find_items(docs, items).collect())) == [(1, 1, 0), (3, 2, 0), (5, 1, 0), (6, 1, 0)]
+
+
+def test_a_language_with_only_long_texts_is_learned_however_many_copies_there_are(spark):
+    long_text = "der hund und die katze schlafen nicht " * 1000
+    rows = [(long_text + str(i), "de") for i in range(3)] + [("the dog and the cat do not sleep today", "en")] * 3000
+    rows += [(f"the house number {i} and the garden are not for sale", "en") for i in range(50)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=40)
+    assert model.languages == ["de", "en"]
+    asked = spark.createDataFrame([(1, "die katze und der hund"), (2, "the garden and the house")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(asked, model).collect()} == {1: "de", 2: "en"}
+
+
+def test_terms_of_abuse_are_learned_from_the_end_of_long_texts(spark):
+    """The insult is an invented word."""
+    draw = random.Random(1)
+    filler = lambda: " ".join("".join(draw.choices("abcdeilnorst", k=6)) for _ in range(1500))
+    rows = [(i, f"{filler()} {'grobblix' if i % 2 else 'garden'}", "en", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    terms = quality_rules.learn_abusive_terms(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert any("grobblix".startswith(term.rstrip("*")) for term in terms["en"])

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tunestar.llm.corpus import documents
 
 CHARS_PER_EDIT = 12
-MIN_CHARS = 24  # a shorter item counts only where it is the whole text
+MIN_CHARS = 24  # a shorter item counts only where it stands unchanged, in whole words
+MIN_WORDS = 3  # a short item of fewer words counts only where it is the whole text
 BLOCK_ITEMS = 20_000
 RUN_PIECES = 4
 
@@ -76,9 +77,12 @@ class ItemIndex:
         self.short: dict[str, list[int]] = {}
         pieces: dict[str, list[tuple[int, int, int, int, int]]] = {}
         for i, (_, text, budget) in enumerate(self.items):
-            if len(text) < MIN_CHARS:
+            if len(text) < MIN_CHARS and text.count(" ") < MIN_WORDS - 1:
                 self.short.setdefault(text, []).append(i)
                 continue
+            if len(text) < MIN_CHARS:
+                pieces.setdefault(text, []).append((i, len(text), 0, len(text), 0))
+                continue
             cuts = [len(text) * p // (budget + 1) for p in range(budget + 2)]
             for p in range(budget + 1):
                 first = p - p % RUN_PIECES
@@ -102,6 +106,10 @@ class ItemIndex:
             for i, piece_end, run_start, run_end, run_budget in places:
                 _, item, budget = self.items[i]
                 start = end + 1 - piece_end  # where the item would start without edits before the piece
+                if len(item) < MIN_CHARS:
+                    if f" {item} " in f" {text[max(0, start - 1) : end + 2]} ":
+                        found[i] = 0
+                    continue
                 if found.get(i) == 0 or checked.get(i) == start:
                     continue
                 near = text[max(0, start + run_start - run_budget) : max(0, start + run_end + run_budget)]

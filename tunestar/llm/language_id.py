@@ -17,13 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tunestar.llm.corpus import documents, words_of
 from tunestar.llm.words import split_words
 
 DOCS_PER_LANGUAGE = 1000
-TRAINING_CHARS = 20_000  # longer texts are left out of the training sample
+TRAINING_CHARS = 20_000  # of a longer text, the training sample takes a passage of this length
 LONGEST = 4
 UNKNOWN = "und"
 CACHED_WORDS = 200_000
@@ -90,11 +89,16 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """A model from columns text and lang: per language, the first documents by a hash of their text."""
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = usable.select("lang", "text", F.row_number().over(first).alias("drawn")).where(
-        F.col("drawn") <= docs_per_language
+    """A model from columns text and lang: per language about ``docs_per_language`` distinct texts, drawn by their hash."""
+    usable = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("drawn"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("drawn").alias("texts"))
+    first = F.pmod("drawn", F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1))).cast("int") + 1
+    sample = (
+        usable.join(F.broadcast(sizes), "lang")
+        .where(F.pmod("drawn", "texts") < docs_per_language)
+        .select("lang", "drawn", F.col("text").substr(first, F.lit(TRAINING_CHARS)).alias("text"))
+        .groupBy("lang", "drawn")
+        .agg(F.min("text").alias("text"))
     )
     word = F.regexp_replace(F.lower("word"), r"[^\p{L}]+", "")
     counted = (

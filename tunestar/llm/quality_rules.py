@@ -32,7 +32,6 @@ ABUSIVE: dict[str, tuple[str, ...]] = {
 LETTER = r"[\p{L}\p{M}]"
 
 SAMPLE_DOCS = 1000  # labelled documents to learn from, per language and label
-SAMPLE_WORDS = 1000  # from the start of each
 STEM_LETTERS = (3, 12)
 MIN_SHARE = 0.1  # of a language's toxic documents that have the term, and three at least
 MIN_RATIO = 20  # times as frequent in toxic documents as in clean ones
@@ -109,16 +108,17 @@ def learn_abusive_terms(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[s
         F.pmod(F.xxhash64("doc_id"), F.col("count")) < SAMPLE_DOCS
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "lang", "toxic")), "doc_id")
-    words = F.slice(F.regexp_extract_all(F.lower("text"), F.lit(f"{LETTER}+"), F.lit(0)), 1, SAMPLE_WORDS)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(f"{LETTER}+"), F.lit(0))
     lowest = F.expr("array_min(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))))")
     distinct = (
         texts.select("lang", "toxic", words.alias("words"))
-        .groupBy("lang", "toxic", lowest.alias("lowest"))
+        .select("lang", "toxic", lowest.alias("lowest"), F.array_distinct("words").alias("words"))
+        .groupBy("lang", "toxic", "lowest")
         .agg(F.min("words").alias("words"))
     )
     shortest, longest = STEM_LETTERS
     stems = F.expr(
-        "array_distinct(flatten(transform(array_distinct(words), w -> array_append("
+        "array_distinct(flatten(transform(words, w -> array_append("
         f"transform(filter(sequence({shortest}, {longest}), n -> n <= length(w)), n -> concat(left(w, n), '*')), w))))"
     )
     docs_of = {(r.lang, r.toxic): r["count"] for r in distinct.groupBy("lang", "toxic").count().collect()}
