@@ -1,11 +1,11 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by MinHash signatures.
 
 Two texts are linked when their sets of word shingles have a Jaccard
 similarity of at least 80 percent; linked documents form components.
 
 1. Texts with equal shingle sets become one node.
-2. Every node stands in several trees, each sorted by other MinHash values.
-   Neighbours with a common prefix in a tree form a region.  In a region,
+2. Every node stands in several trees, each made of other MinHash values.
+   Nodes with the same first five values in a tree form a region.  In a region,
    signatures tell which nodes are worth a closer look.
 3. Those links join nodes to families.  Within a family the full shingle sets
    decide: starting from one node, all linked nodes are taken out and become
