@@ -281,6 +281,26 @@ def test_near_duplicates_among_many_texts_with_the_same_boilerplate(spark, monke
     assert {r.doc_id: r.component_id for r in found.where("not kept").collect()} == pairs
 
 
+def test_near_duplicates_in_crowded_regions_of_unlike_texts(spark, monkeypatch):
+    """Texts that share a third of their shingles crowd the first regions, and deeper ones tell them apart."""
+    monkeypatch.setattr(near_duplicates, "GROUP_NODES", 8)
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 150)
+    draw = random.Random(5)
+    shared = [f"s{k}" for k in range(104)]
+    rows, pairs = [], {}
+    for family in range(300):
+        own = [f"o{draw.random()}" for _ in range(100)]
+        rows += [(2 * family, " ".join(shared + own)), (2 * family + 1, " ".join(shared + own[:90] + [f"p{family}"] * 9))]
+        pairs[2 * family + 1] = 2 * family
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    levels = []
+    cut = near_duplicates.cut_lineage
+    monkeypatch.setattr(near_duplicates, "cut_lineage", lambda df: levels.append(df.columns) or cut(df))
+    found = near_duplicates.near_duplicates(table, shingle_words=4)
+    assert {r.doc_id: r.component_id for r in found.where("not kept").collect()} == pairs
+    assert ["region", "node", "n", "used"] in levels
+
+
 def test_packed_pieces_restore_every_document(docs, texts):
     from tokenizers import Tokenizer
 

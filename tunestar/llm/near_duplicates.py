@@ -4,16 +4,21 @@ Two texts are linked when their sets of word shingles have a Jaccard
 similarity of at least 80 percent; linked documents form components.
 
 1. Texts with equal shingle sets become one node.
-2. Every node stands in several trees, each made of other MinHash values.
-   Nodes with the same first five values in a tree form a region.  In a region,
-   signatures tell which nodes are worth a closer look.
-3. Those links join nodes to families.  Within a family the full shingle sets
+2. The nodes are sorted in several orders, each by other MinHash values: an LSH
+   forest.  Neighbours whose common prefix has at least five values form a
+   region.  A crowded region is sorted anew in many orders by the values that it
+   has not used yet, and the common prefix there must be four values longer.
+   That goes on as long as it at least halves the pairs to look at, which it
+   does for texts that share only boilerplate, but not for copies.
+3. In a region, signatures tell which nodes are worth a closer look.
+4. Those links join nodes to families.  Within a family the full shingle sets
    decide: starting from one node, all linked nodes are taken out and become
    the next starting points.  So every node meets those still apart from it,
    and a family of copies costs little more than one pass.
 
-A region or family too large for one task is dealt into blocks, and every two
-blocks meet in a task of their own.
+A region or family still too large for one task, by its nodes or the length of
+their texts, is dealt into blocks, and every two blocks meet in a task of their
+own.
 """
 
 from __future__ import annotations
@@ -22,13 +27,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.components import connected_components
 from tunestar.llm.corpus import documents
 from tunestar.llm.words import mix, shingle_hashes, sorted_sets, split_words
-from tunestar.session import scratch_path
+from tunestar.session import cut_lineage, scratch_path
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -36,6 +41,8 @@ TREES = 25
 DEPTH = 5
 WORTH_A_LOOK = 0.64  # share of equal signature bytes; a linked pair stays below it once in 100,000
 GROUP_NODES = 4096
+GROUP_SHINGLES = 4_000_000
+DEEPER = 4  # further values of a common prefix in a crowded region; all orders together lose no more links than before
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -174,12 +181,53 @@ def _link_by_sets(shingle_words: int, percent: int) -> Callable[[Iterator[pa.Rec
     return lambda batches: _linked(families(batches))
 
 
-def _dealt(members: DataFrame, group: str) -> DataFrame:
-    """(group, node): the groups of ``members``, which have ``n`` nodes, with a new group for every two blocks of a large one."""
-    blocks = F.ceil(F.col("n") / F.lit(GROUP_NODES)).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return members.select("node", group, own.alias("own"), other.alias("other")).select(
+def _forest(nodes: DataFrame) -> DataFrame:
+    """(region, node, n): the nodes of every region of two or more, and their number; deeper where it is crowded."""
+    stretches = TREES * DEPTH // DEEPER  # the signature in stretches of DEEPER values
+    trees = F.posexplode("prefixes").alias("tree", "region")
+    size = F.count(F.lit(1)).alias("n")
+    placed = nodes.select("node", trees)
+    sizes = cut_lineage(placed.groupBy("tree", "region").agg(size).where("n > 1"))
+    crowded = F.col("n") > GROUP_NODES
+    settled = placed.join(sizes.where(~crowded), ["tree", "region"]).select("region", "node", "n")
+    first, last = F.col("tree") * DEPTH, F.col("tree") * DEPTH + DEPTH - 1
+    used = F.sequence(F.floor(first / DEEPER).cast("int"), F.floor(last / DEEPER).cast("int"))
+    rest = placed.join(sizes.where(crowded), ["tree", "region"]).select("region", "node", "n", used.alias("used"))
+    open_regions = sizes.where(crowded)
+    while not open_regions.isEmpty():
+        rest = cut_lineage(rest)
+        unused = F.array_except(F.sequence(F.lit(0), F.lit(stretches - 1)), "used")
+        sorted_anew = (
+            rest.join(nodes.select("node", "marks"), "node")
+            .select("node", "marks", "used", F.col("region").alias("parent"), F.col("n").alias("among"), F.explode(unused).alias("order"))
+            .select(
+                "node",
+                "parent",
+                "among",
+                F.array_append("used", F.col("order")).alias("used"),
+                F.xxhash64("parent", "order", F.substring("marks", F.col("order") * DEEPER + 1, F.lit(DEEPER))).alias("region"),
+            )
+        )
+        inner = cut_lineage(sorted_anew.groupBy("parent", "among", "region").agg(size).where("n > 1"))
+        pairs = F.sum(F.col("n").cast("double") * F.col("n"))
+        divided = inner.groupBy("parent", "among").agg(pairs.alias("pairs")).where("2 * pairs <= double(among) * among")
+        divided = cut_lineage(divided.select("parent"))
+        kept_whole = rest.join(divided.withColumnRenamed("parent", "region"), "region", "left_anti")
+        inner = inner.join(divided, "parent", "left_semi").select("region", "n")
+        deeper = sorted_anew.select("node", "used", "region").join(inner, "region")
+        settled = settled.unionAll(kept_whole.select("region", "node", "n"))
+        settled = settled.unionAll(deeper.where(~crowded).select("region", "node", "n"))
+        rest = deeper.where(crowded).select("region", "node", "n", "used")
+        open_regions = inner.where(crowded)
+    return settled
+
+
+def _dealt(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """(group, node): the groups of ``members``, with a new group for every two of the ``blocks`` of a large one."""
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    numbered = members.select("node", group, F.ceil(blocks).cast("int").alias("blocks"))
+    return numbered.select("node", group, own.alias("own"), other.alias("other")).select(
         F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias(group), "node"
     )
 
@@ -204,9 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     first = filled.groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = filled.join(first.withColumnsRenamed({"node": "_node"}), (F.col("node") == F.col("_node")) & (F.col("doc_id") == F.col("first")))
 
-    placed = nodes.select("node", F.explode("prefixes").alias("region"))
-    crowded = placed.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    regions = _dealt(placed.join(crowded, "region"), "region")
+    regions = _dealt(_forest(nodes), "region", F.col("n") / GROUP_NODES)
     likely = (
         regions.join(nodes.select("node", "marks"), "node")
         .select("region", "node", "marks")
@@ -216,8 +262,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     )
 
     family = connected_components(likely)
-    sizes = family.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-    dealt = _dealt(family.join(sizes, "root"), "root").withColumnRenamed("root", "family")
+    sizes = (
+        family.join(nodes.select("node", "n_shingles"), "node")
+        .groupBy("root")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    )
+    blocks = F.greatest(F.col("n") / GROUP_NODES, F.col("shingles") / GROUP_SHINGLES)
+    dealt = _dealt(family.join(sizes, "root"), "root", blocks).withColumnRenamed("root", "family")
     texts = docs.select("doc_id", "text").join(
         nodes.join(family, "node", "left_semi").select(F.col("doc_id").alias("_first"), "node"),
         F.col("doc_id") == F.col("_first"),
