@@ -13,6 +13,8 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +143,21 @@ def test_language_model_base_score_and_gain(docs, texts):
     assert all(got[i].score > got[i].base_score for i in copied)
 
 
+def test_language_model_probabilities_after_a_word_add_up_to_one():
+    learned = ["a b a c", "a b", "b a", "d", ""]
+    tokens = language_model.tokenize(pa.array(learned))
+    counted = Counter([*tokens.word.tolist(), *tokens.pair.tolist()])
+    divisor = len(tokens.word) + len(set(tokens.word.tolist())) + 1
+    for state in ["a", "b", "d", "unknown"]:
+        following = language_model.tokenize(pa.array([state, *(f"{state} {word}" for word in ["a", "b", "c", "d", "new"])]))
+        automaton = language_model.Automaton(following)
+        counts = np.array([counted[key] for key in automaton.keys.tolist()])
+        counts[automaton.start] = len(learned)
+        _, weight, _ = automaton.traverse(counts, divisor)
+        second = [np.flatnonzero(following.text == text)[1] for text in range(6)]
+        assert (10 ** weight[second]).sum() == pytest.approx(1)
+
+
 def test_language_id_on_held_out_texts(spark):
     draw = random.Random(1)
     parts = {"aa": ["ba", "ko", "ti", "ra"], "bb": ["schl", "ung", "ein", "für"], "cc": ["ción", "que", "ñar", "os"]}

@@ -1,10 +1,11 @@
 """Scoring texts with a backoff automaton over word pairs.
 
 The model is a weighted automaton.  Its states are the words seen in
-training.  An arc leads from a state to a word that followed it, weighted
-with the discounted share of that pair; any other word is reached through
-the state's failure arc, which costs the mass kept for unseen words and ends
-in the single-word model.  A text is scored in one traversal from left to
+training.  A state's failure arc ends in the single-word model and weighs as
+much as the state keeps for unseen words.  An arc leads from a state to a word
+that followed it; it weighs the discounted share of that pair plus what the
+word would get through the failure arc.  So the probabilities after a state add
+up to one.  A text is scored in one traversal from left to
 right that carries the state along.
 
 The automaton of a large corpus fits on no machine.  So documents are dealt
@@ -92,20 +93,18 @@ class Automaton:
         begins = np.diff(tokens.text, prepend=-1) > 0
         self.state = np.where(begins, self.start, np.roll(self.word, 1))
 
-    def traverse(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count, its log10 weight, and whether it took the failure arc.
+    def traverse(self, counts: np.ndarray, divisor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: its count, its log10 probability, and whether it took the failure arc.
 
-        ``counts`` belong to ``keys``.  The single-word model's common divisor
-        is left out: it applies once for each failure arc and is known only
-        after all blocks are counted.
+        ``counts`` belong to ``keys``; ``divisor`` is the single-word model's:
+        all training tokens, plus one for every word and for the unknown one.
         """
         counts = counts.astype(np.float64)
         word, pair, state = counts[self.word], counts[self.pair], counts[self.state]
         kept = np.maximum(state, 1.0) ** UNSEEN_POWER
         unseen = np.where(state > 0, kept / (state + kept), 1.0)
-        failed = pair == 0
-        arc = np.where(failed, unseen * (word + 1), (1 - unseen) * pair / np.maximum(state, 1.0))
-        return word, np.log10(np.where(arc > 0, arc, 1.0)), failed
+        arc = (1 - unseen) * pair / np.maximum(state, 1.0) + unseen * (word + 1) / divisor
+        return word, np.log10(arc), pair == 0
 
 
 def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -170,7 +169,8 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
         order = np.argsort(right["part"].to_numpy())
         answers = right["totals"].to_pylist()
         totals = np.concatenate([unpacked(answers[i], np.uint64) for i in order])
-        count, weight, failed = Automaton(tokens).traverse(totals)
+        divisor = right["divisor"][0].as_py()
+        count, weight, failed = Automaton(tokens).traverse(totals, divisor)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(tokens.text, weights=values, minlength=left.num_rows)
@@ -182,8 +182,9 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
                 "n_tokens": pa.array(total(np.ones(len(count))).astype(np.int64)),
                 "n_known": pa.array(total(count > 0).astype(np.int64)),
                 "n_failed": pa.array(total(failed).astype(np.int64)),
-                "base_weight": pa.array(total(np.log10(count + 1))),
-                "weight": pa.array(total(weight)),
+                "train_tokens": right["train_tokens"].slice(0, 1).take(np.zeros(left.num_rows, np.int64)),
+                "base_score": pa.array(total(np.log10((count + 1) / divisor))),
+                "score": pa.array(total(weight)),
             }
         )
 
@@ -191,29 +192,20 @@ def score_texts(docs: DataFrame, held_out: str, block_bytes: int = BLOCK_BYTES)
     answered = asked.groupBy("part").applyInArrow(
         add_up, "part int, block int, totals binary, tokens long, types long"
     )
-    scored = (
+    # one row: the size of the training text
+    corpus = answered.agg(
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("train_tokens"),
+        (F.coalesce(F.sum(F.col("tokens") + F.col("types")), F.lit(0)) + 1).cast("double").alias("divisor"),
+    )
+    return (
         dealt.groupBy("block")
-        .cogroup(answered.groupBy("block"))
+        .cogroup(answered.join(F.broadcast(corpus)).groupBy("block"))
         .applyInArrow(
             score,
             f"doc_id {key_type}, held_out boolean, n_tokens long, n_known long, n_failed long, "
-            "base_weight double, weight double",
+            "train_tokens long, base_score double, score double",
         )
-    )
-    # one row: the size of the training text
-    corpus = answered.agg(
-        F.coalesce(F.sum("tokens"), F.lit(0)).alias("train_tokens"), F.coalesce(F.sum("types"), F.lit(0)).alias("types")
-    )
-    divisor = F.log10(F.col("train_tokens") + F.col("types") + 1)
-    return scored.join(F.broadcast(corpus)).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        "train_tokens",
-        (F.col("base_weight") - F.col("n_tokens") * divisor).alias("base_score"),
-        (F.col("weight") - F.col("n_failed") * divisor).alias("score"),
-        "n_failed",
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_failed")
     )
 
 
