@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tunestar.operators.ids import assign_dense_ids
-from tunestar.operators.pairs import co_occurrence
+from tunestar.operators.pairs import co_occurrence, top_partners
 from tunestar.operators.sequences import neighbour_values, running_max
 from tunestar.session import stored_once
 
@@ -84,3 +84,30 @@ def test_stored_rows_are_deleted_after_use(spark):
         assert os.path.isdir(folder)
         assert rows.count() == 10
     assert not os.path.exists(folder)
+
+
+def test_top_partners_in_any_number_of_blocks(spark):
+    # Group 1 holds every item; groups 50 and 51 hold one item that is nowhere else.
+    rows = {(1, f"i{i}") for i in range(40)} | {(g, f"i{g * i % 41}") for g in range(2, 30) for i in range(1, g % 9 + 2)}
+    rows |= {(50, "alone"), (51, "alone")}
+    groups = {}
+    for g, i in rows:
+        groups.setdefault(i, set()).add(g)
+    want = set()
+    for a in groups:
+        shared = sorted((-len(groups[a] & groups[b]), b) for b in groups if b != a and groups[a] & groups[b])[:3]
+        want |= {(a, rank, b, -n, len(groups[a]), len(groups[b])) for rank, (n, b) in enumerate(shared, 1)}
+    df = spark.createDataFrame(sorted(rows), "g long, i string")
+    for even_rows in (1, 20, 1000):
+        got = top_partners(df, "g", "i", 3, even_rows=even_rows)
+        assert {tuple(r) for r in got.collect()} == want
+    assert top_partners(df.limit(0), "g", "i", 3).count() == 0
+
+
+def test_top_partners_shuffle_no_pairs(spark):
+    # One group of 3,000 items has 9 million pairs; no step of the plan may hand them on as rows.
+    df = spark.range(3000).select(F.lit(1).alias("g"), F.col("id").cast("string").alias("i"))
+    got = top_partners(df, "g", "i", 2)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
+    assert got.count() == 6000

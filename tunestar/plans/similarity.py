@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators.ids import assign_dense_ids
-from tunestar.operators.pairs import co_occurrence
-from tunestar.operators.ranking import top_k, top_k_per_group
+from tunestar.operators.pairs import co_occurrence, top_partners
+from tunestar.operators.ranking import top_k
 from tunestar.operators.relational import filter_plays
 from tunestar.session import cut_lineage
 from tunestar.sources import tables
@@ -24,25 +24,14 @@ def artist_listeners(events: DataFrame) -> DataFrame:
 
 
 def artist_colisteners(events: DataFrame, k: int = 5) -> DataFrame:
-    """For each artist, the k artists sharing most listeners (ties by name).
-
-    Every pair is counted once and then read in both directions; listener
-    totals are joined only to the pairs that made it into a list.
-    """
-    ua = artist_listeners(events)
-    pair = co_occurrence(ua, ["userId"], "artist", ordered=False)
-    directions = F.array(
-        F.struct(F.col("a").alias("artist"), F.col("b").alias("other_artist")),
-        F.struct(F.col("b").alias("artist"), F.col("a").alias("other_artist")),
-    )
-    shared = pair.select(F.col("together").alias("shared"), F.inline(directions))
-    ranked = top_k_per_group(shared, ["artist"], k, [F.col("shared").desc(), F.col("other_artist")])
-    counts = ua.groupBy("artist").agg(F.count("*").alias("n"))
-    either = F.col("n") + F.col("other_n") - F.col("shared")
-    return (
-        ranked.join(counts, "artist")
-        .join(counts.select(F.col("artist").alias("other_artist"), F.col("n").alias("other_n")), "other_artist")
-        .select("artist", "rank", "other_artist", "shared", (F.col("shared") / either).alias("jaccard"))
+    """For each artist, the k artists sharing most listeners (ties by name)."""
+    either = F.col("item_groups") + F.col("partner_groups") - F.col("together")
+    return top_partners(artist_listeners(events), "userId", "artist", k).select(
+        F.col("item").alias("artist"),
+        "rank",
+        F.col("partner").alias("other_artist"),
+        F.col("together").alias("shared"),
+        (F.col("together") / either).alias("jaccard"),
     )
 
 
