@@ -8,7 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from tunestar.operators.ids import assign_dense_ids
+from tunestar.operators.ids import assign_dense_ids, range_count
 from tunestar.operators.pairs import co_occurrence, top_partners
 from tunestar.operators.sequences import neighbour_values, running_max
 from tunestar.session import stored_once
@@ -24,6 +24,12 @@ def test_dense_ids_follow_the_order_whatever_the_partitioning(spark):
         assert [(r.a, r.b) for r in ordered] == sorted(rows)
 
 
+def test_ranges_grow_in_number_not_in_size(spark):
+    assert range_count(spark.range(1000), 50) == 20
+    assert range_count(spark.range(10_001), 50) == 201
+    assert range_count(spark.range(100), 50) is None  # left to the session's 8 shuffle partitions
+
+
 def test_neighbours_across_day_pieces(spark):
     # One key spanning several days, another with a single row.
     rows = [(1, t) for t in (10, 86390, 86400, 86401, 200000, 500000)] + [(2, 5)]

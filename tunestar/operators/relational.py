@@ -23,9 +23,9 @@ def match_catalog(plays: DataFrame, songs: DataFrame, scale: int = 0) -> DataFra
     away from zero (to whole seconds, or ``scale`` decimals) must equal
     ``duration``.  Nulls never match; a play that
     matches several songs rows appears once per match; an unmatched play
-    keeps null ``song_id`` and ``artist_id``.  The join strategy is left to
-    the planner: adaptive execution broadcasts a small songs side after
-    measuring it and keeps a sort-merge join (with skew splitting) beyond.
+    keeps null ``song_id`` and ``artist_id``.  The songs of a partition are
+    hashed: sorting the wide plays would take memory that grows with them.
+    Adaptive execution splits the plays of a much played song.
     """
     keyed = plays.withColumn("_length_s", whole_number("length", scale))
     cat = songs.select(
@@ -33,7 +33,7 @@ def match_catalog(plays: DataFrame, songs: DataFrame, scale: int = 0) -> DataFra
         F.col("artist_id").alias("_artist_id"),
         F.col("title").alias("_title"),
         F.col("duration").alias("_duration"),
-    )
+    ).hint("shuffle_hash")
     cond = (keyed["song"] == cat["_title"]) & (keyed["_length_s"] == cat["_duration"])
     return keyed.join(cat, cond, "left").drop("_title", "_duration", "_length_s")
 

@@ -25,7 +25,7 @@ from tunestar.functions.timeparts import (
     part_weekday,
     part_year,
 )
-from tunestar.operators.ids import assign_dense_ids, dense_ids
+from tunestar.operators.ids import assign_dense_ids, dense_ids, range_count
 from tunestar.operators.relational import filter_plays, latest_rows, match_catalog, one_per_key
 from tunestar.sources import tables
 from tunestar.specs import FACT_COLUMNS, SONGPLAYS
@@ -157,7 +157,7 @@ FACT_ORDER = ["start_time", "user_id", "session_id", "level", "song_id", "artist
 
 def with_play_ids(rows: DataFrame, start: int = 0) -> DataFrame:
     """Dense ids start, start+1, ... in a fixed order of all fact columns."""
-    ided = assign_dense_ids(rows, FACT_ORDER, start=start)
+    ided = assign_dense_ids(rows, FACT_ORDER, start=start, partitions=range_count(rows))
     return ided.select("id", *FACT_COLUMNS)
 
 
