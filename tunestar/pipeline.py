@@ -143,7 +143,7 @@ def build_table(wh: Warehouse, name: str, events: DataFrame, catalog: DataFrame,
         if mode == "append" and wh.exists("songplays"):
             start = (wh.table("songplays").agg(F.max("id")).first()[0] if wh.count("songplays") else -1) + 1
         with star.checked_fact(star.fact_rows(events, wh.table("songs")), start) as fact:
-            wh.write(name, fact, mode=mode)
+            wh.write(name, fact, mode=mode, placed=True)
         _record(wh, name)
         return
     else:
@@ -267,5 +267,5 @@ def store_fact_by_artist_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.scratch(spark)
     wh.create_all()
     with star.checked_fact(star.fact_rows_from(spark, source_dir)) as fact:
-        wh.write("songplays", fact, mode="overwrite")
+        wh.write("songplays", fact, mode="overwrite", placed=True)
     return wh.table("songplays")

@@ -27,6 +27,7 @@ from tunestar.functions.timeparts import (
 )
 from tunestar.operators.ids import assign_dense_ids, dense_ids, range_count
 from tunestar.operators.relational import filter_plays, latest_rows, match_catalog, one_per_key
+from tunestar.session import shuffle_partitions
 from tunestar.sources import tables
 from tunestar.specs import FACT_COLUMNS, SONGPLAYS
 
@@ -171,8 +172,14 @@ def songplays_fact(events: DataFrame, songs: DataFrame, start_id: int = 0) -> Da
 
 @contextmanager
 def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
-    """Fact ``rows`` with dense ids while the block runs, leaving no copy behind; raises BuildError on bad plays."""
-    with dense_ids(rows, FACT_ORDER, start_id) as fact:
+    """Fact ``rows`` with dense ids while the block runs, leaving no copy behind; raises BuildError on bad plays.
+
+    Ids follow the buckets of the stored table, then the artist, then
+    ``FACT_ORDER``.  So the rows already lie as the table places them and can
+    be written without another shuffle.
+    """
+    bucket = F.pmod(F.hash("artist_id"), F.lit(shuffle_partitions(rows.sparkSession)))
+    with dense_ids(rows, [bucket, "artist_id", *FACT_ORDER], start_id) as fact:
         yield _checked(fact.select("id", *FACT_COLUMNS))
 
 
@@ -186,13 +193,13 @@ def _checked(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs on (spark, source_dir)
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, name: str, df: DataFrame, placed: bool = False) -> DataFrame:
     """Write ``df`` as table ``name`` of a new warehouse, in its declared layout, and read it back."""
     from tunestar.warehouse import Warehouse
 
     wh = Warehouse.scratch(spark)
     wh.create_all()
-    wh.write(name, df, mode="overwrite")
+    wh.write(name, df, mode="overwrite", placed=placed)
     return wh.table(name)
 
 
@@ -236,7 +243,7 @@ def fact_rows_from(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_songplays_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with ids, stored placed by artist and ordered by time, read back."""
     with checked_fact(fact_rows_from(spark, source_dir)) as fact:
-        return _stored(spark, "songplays", fact)
+        return _stored(spark, "songplays", fact, placed=True)
 
 
 def assign_play_ids(spark: SparkSession, source_dir: str, stored_max: int = -1) -> DataFrame:

@@ -11,6 +11,7 @@ results by column position, and stores each table in its declared layout:
   execution splits a hot artist — or the large group of unmatched plays
   with a null artist — over several tasks writing into its one bucket, and
   merges small partitions so small tables do not scatter into many files.
+  Rows that were numbered in the order of the buckets are written as they lie.
 * the dimensions are written in the order of their sort key, which keeps
   Parquet min/max statistics tight for data skipping.
 * what a load brings (staging rows, rejected documents, the list of its
@@ -135,13 +136,17 @@ class Warehouse:
             return df.orderBy(spec.sort_by)
         return df
 
-    def write(self, name: str, df: DataFrame, mode: str = "append") -> None:
-        """Append (or overwrite) ``df`` into a declared table by column position."""
+    def write(self, name: str, df: DataFrame, mode: str = "append", placed: bool = False) -> None:
+        """Append (or overwrite) ``df`` into a declared table by column position.
+
+        ``placed`` rows already lie together by the table's buckets and are not moved.
+        """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
         if not self.exists(name):
             self.create(BY_NAME[name])
-        self.layout(name, df).write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
+        rows = df.select(*BY_NAME[name].names) if placed else self.layout(name, df)
+        rows.write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
 
     def put(self, name: str, df: DataFrame, load: int) -> None:
         """Make ``df`` the rows that load number ``load`` brought to a staging table or load record."""
