@@ -37,3 +37,9 @@ def test_royalty_shares(spark):
     schema = "userId long, page string, ts long, level string, artist string, song string, length double"
     got = {r.artist_id: (r.plays, round(r.share, 6)) for r in tracks.royalty_shares(spark.createDataFrame(rows, schema), catalog(spark)).collect()}
     assert got == {"AR1": (1, 0.333333), "AR2": (1, 0.333333), None: (1, 0.333333)}
+
+
+def test_logged_once_tells_rows_apart_by_every_column(spark):
+    rows = [(1, "a", None), (1, "a", None), (1, None, "a"), (1, "a", ""), (2, "a", None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "ts int, x string, y string")
+    assert sorted(tracks.logged_once(df, ["ts"]).collect(), key=str) == sorted([(1,), (1,), (1,), (2,), (None,)], key=str)

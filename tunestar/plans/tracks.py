@@ -45,9 +45,12 @@ def match_tracks(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every play with the song_id and artist_id of its track."""
-    found = match_tracks(plays, catalog).where(F.col("song_id").isNotNull())
+def with_match(plays: DataFrame, catalog: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Every play with the song_id and artist_id of its track.
+
+    ``among`` can name rows with the same tracks that are cheaper to read than ``plays``.
+    """
+    found = match_tracks(plays if among is None else among, catalog).where(F.col("song_id").isNotNull())
     found = found.select(*[F.col(c).alias(f"_{c}") for c in TRACK], "song_id", "artist_id")
     same = F.lit(True)
     for c in TRACK[:2]:
@@ -55,14 +58,22 @@ def with_match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return plays.join(found, same & F.col("length").eqNullSafe(F.col("_length")), "left").drop(*[f"_{c}" for c in TRACK])
 
 
+def logged_once(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the distinct ``rows``; a SHA-256 digest stands for all other columns in the shuffle."""
+    others = F.struct(*[c for c in rows.columns if c not in columns])
+    digest = F.unhex(F.sha2(F.to_json(others), 256)).alias("_others")
+    return rows.select(*columns, digest).distinct().drop("_others")
+
+
 def royalty_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each artist's share of the plays per month and level; a play logged twice counts once.
 
     Plays of unknown songs are a share of their own, under a null artist.
     """
-    plays = filter_plays(events).where(F.col("ts").isNotNull()).distinct()
+    logged = filter_plays(events).where(F.col("ts").isNotNull())
+    plays = logged_once(logged, [*TRACK, "level", "ts"])
     counted = (
-        with_match(plays, catalog)
+        with_match(plays, catalog, among=logged)
         .groupBy(F.trunc(epoch_to_date("ts"), "month").alias("month"), "level", "artist_id")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
