@@ -72,10 +72,14 @@ def artist_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12, ma
     listeners to every other artist of that listener, and W(b) is the number
     of those other artists over all its listeners.  So a round sums the shares
     per listener and hands each artist the sums of its listeners less its own
-    share: two aggregations over (listener, artist) rows.
+    share: two aggregations over (listener, artist) rows.  These are shuffled
+    in every round, so a number stands for the artist's name.
     """
-    plays = cut_lineage(artist_listeners(events))
-    artists = filter_plays(events).where(F.col("artist").isNotNull()).select("artist").distinct()
+    names = filter_plays(events).where(F.col("artist").isNotNull()).select(F.col("artist").alias("name")).distinct()
+    names = assign_dense_ids(names, ["name"], id_col="no").select("name", F.col("no").cast("int").alias("artist"))
+    heard = artist_listeners(events).withColumnRenamed("artist", "name")
+    plays = cut_lineage(heard.join(names, "name").select("userId", "artist"))
+    artists = names.select("artist")
     others = plays.groupBy("userId").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
     links = cut_lineage(plays.join(others, "userId"))
     weights = links.groupBy("artist").agg(F.sum("others").alias("weight"), F.count("*").alias("listeners"))
@@ -110,7 +114,8 @@ def artist_rank(events: DataFrame, damping: float = 0.85, tol: float = 1e-12, ma
             break
     else:
         raise RuntimeError(f"scores still changed by {change} after {max_iter} rounds; raise max_iter")
-    ranked = assign_dense_ids(scores.select("artist", "score"), [F.col("score").desc(), "artist"], 1, "rank")
+    named = scores.join(names, "artist").select(F.col("name").alias("artist"), "score")
+    ranked = assign_dense_ids(named, [F.col("score").desc(), "artist"], 1, "rank")
     return ranked.select("artist", "score", F.col("rank").cast("int"))
 
 
