@@ -30,7 +30,8 @@ def _kept_copies(wh: Warehouse, name: str) -> list[str]:
 
 
 def _replace_from_copy(wh: Warehouse, name: str, copy: str) -> None:
-    wh.write(name, wh.table(copy), mode="overwrite")
+    # The fact's copy was read from its buckets, so its rows still lie together.
+    wh.write(name, wh.table(copy), mode="overwrite", placed=name == "songplays")
     wh.drop(copy)
 
 
@@ -69,7 +70,8 @@ def forget_listeners(wh: Warehouse, listeners: DataFrame) -> DataFrame:
     before = {name: wh.count(name) for name in pipeline.ALL_TABLES}
     for name, column in LISTENER_COLUMNS.items():
         rows = wh.loads(name) if BY_NAME[name].by_load else wh.table(name)
-        _keep_only(wh, name, rows.join(gone, rows[column] == gone["_gone"], "left_anti"))
+        # Only the numbers of the listeners to forget are sent around, not the stored rows.
+        _keep_only(wh, name, rows.join(F.broadcast(gone), rows[column] == gone["_gone"], "left_anti"))
     played = wh.table("songplays").select("start_time").distinct()
     _keep_only(wh, "time", wh.table("time").join(played, "start_time", "left_semi"))
     after = {name: wh.count(name) for name in pipeline.ALL_TABLES}
