@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from tests import fixtures
 from tests.test_oracles import JOBS
-from tunestar.plans import approximate, models, similarity
+from tunestar.plans import approximate, models, similarity, star
 
 # Pipeline jobs return row-count reports of tables they have written; their plans say nothing.
 PLANS = {k: v for k, v in JOBS.items() if k not in {"build_star", "rerun_star_append", "reset_warehouse"}}
@@ -47,3 +48,18 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     plan = _plan(activity.plays_per_day_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
     assert "ReadSchema: struct<level:string,page:string,sessionId:bigint,ts:bigint,userId:bigint>" in plan
+
+
+def _matched(df) -> str:
+    """What gives the rows on the left of the topmost join."""
+    node, joined = df._jdf.queryExecution().optimizedPlan(), False
+    while not joined or node.nodeName() in ("Filter", "Project"):
+        joined = joined or node.nodeName() == "Join"
+        node = node.children().head()
+    return node.nodeName()
+
+
+def test_listeners_are_matched_by_profile_not_by_event(spark):
+    events = fixtures.events(spark)
+    assert _matched(star.users_dim(events)) == "Aggregate"
+    assert _matched(star.users_dim_latest_play(events)) == "Aggregate"

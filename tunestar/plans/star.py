@@ -26,7 +26,7 @@ from tunestar.functions.timeparts import (
     part_year,
 )
 from tunestar.operators.ids import assign_dense_ids, dense_ids, range_count
-from tunestar.operators.relational import filter_plays, latest_rows, match_catalog, one_per_key
+from tunestar.operators.relational import PLAY_PAGE, filter_plays, latest_rows, match_catalog, one_per_key
 from tunestar.session import shuffle_partitions
 from tunestar.sources import tables
 from tunestar.specs import FACT_COLUMNS, SONGPLAYS
@@ -93,6 +93,20 @@ def songs_dim_one_per_key(catalog: DataFrame) -> DataFrame:
     return one_per_key(songs_dim(catalog), "id", ["title", "artist_id", "year", "duration"])
 
 
+PROFILE = ["userId", "firstName", "lastName", "gender", "level"]
+
+
+def _latest_profiles(events: DataFrame) -> DataFrame:
+    """Each listener's profiles at their last instant, with ``page``.
+
+    A profile was seen at the last instant if its own latest instant is the
+    listener's.  So only one row per profile is matched, not every event.
+    """
+    page = F.when(F.col("page") == PLAY_PAGE, F.lit(PLAY_PAGE)).alias("page")
+    seen = events.where(F.col("userId").isNotNull()).groupBy(*PROFILE, page).agg(F.max("ts").alias("ts"))
+    return latest_rows(seen, "userId", "ts")
+
+
 def _user_columns(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("userId").cast("long").alias("id"),
@@ -110,14 +124,12 @@ def users_dim(events: DataFrame) -> DataFrame:
     event is, say, a Logout gets no row.  Ties at the last instant with
     different attributes give several rows.
     """
-    last = latest_rows(events.where(F.col("userId").isNotNull()), "userId", "ts")
-    return _user_columns(filter_plays(last)).distinct()
+    return _user_columns(filter_plays(_latest_profiles(events))).distinct()
 
 
 def users_dim_latest_play(events: DataFrame) -> DataFrame:
     """Profile and level at each user's last play; every listener with a play is kept."""
-    plays = filter_plays(events).where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    return _user_columns(latest_rows(plays, "userId", "ts")).distinct()
+    return _user_columns(_latest_profiles(filter_plays(events))).distinct()
 
 
 # ---------------------------------------------------------------- fact
