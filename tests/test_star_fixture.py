@@ -7,6 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixtures
 from tunestar.plans import analytics, star
@@ -95,8 +96,6 @@ def test_play_without_user_stops_the_fact(spark, cat):
 
 def test_over_width_location_stops_the_fact(spark, cat):
     ev = fixtures.events(spark)
-    from pyspark.sql import functions as F
-
     long_loc = ev.withColumn("location", F.when(F.col("userId") == 1, F.lit("x" * 300)).otherwise(F.col("location")))
     with pytest.raises(star.BuildError):
         star.songplays_fact(long_loc, star.songs_dim(cat))
@@ -113,3 +112,9 @@ def test_exact_lengths_with_scale_five(ev, cat):
     rows = fact.collect()
     assert len(rows) == 7
     assert sum(r.song_id is None for r in rows) == 4
+
+
+def test_fact_for_a_report_is_numbered_but_not_checked(spark):
+    rows = star.fact_rows(fixtures.events(spark), star.songs_dim(fixtures.catalog(spark)))
+    with star.placed_fact(rows.withColumn("session_id", F.lit(None).cast("long"))) as fact:
+        assert sorted(r.id for r in fact.collect()) == list(range(rows.count()))

@@ -183,8 +183,8 @@ def songplays_fact(events: DataFrame, songs: DataFrame, start_id: int = 0) -> Da
 
 
 @contextmanager
-def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
-    """Fact ``rows`` with dense ids while the block runs, leaving no copy behind; raises BuildError on bad plays.
+def placed_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
+    """Fact ``rows`` with dense ids while the block runs, leaving no copy behind.
 
     Ids follow the buckets of the stored table, then the artist, then
     ``FACT_ORDER``.  So the rows already lie as the table places them and can
@@ -192,7 +192,14 @@ def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
     """
     bucket = F.pmod(F.hash("artist_id"), F.lit(shuffle_partitions(rows.sparkSession)))
     with dense_ids(rows, [bucket, "artist_id", *FACT_ORDER], start_id) as fact:
-        yield _checked(fact.select("id", *FACT_COLUMNS))
+        yield fact.select("id", *FACT_COLUMNS)
+
+
+@contextmanager
+def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
+    """``placed_fact``, raising BuildError on bad plays."""
+    with placed_fact(rows, start_id) as fact:
+        yield _checked(fact)
 
 
 def _checked(fact: DataFrame) -> DataFrame:
