@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
+from tunestar.operators import ids
 from tunestar.plans import analytics, star
 
 
@@ -116,5 +117,14 @@ def test_exact_lengths_with_scale_five(ev, cat):
 
 def test_fact_for_a_report_is_numbered_but_not_checked(spark):
     rows = star.fact_rows(fixtures.events(spark), star.songs_dim(fixtures.catalog(spark)))
-    with star.placed_fact(rows.withColumn("session_id", F.lit(None).cast("long"))) as fact:
+    with star.numbered_fact(rows.withColumn("session_id", F.lit(None).cast("long"))) as fact:
         assert sorted(r.id for r in fact.collect()) == list(range(rows.count()))
+
+
+def test_plays_are_numbered_where_the_match_leaves_them(ev, cat, monkeypatch):
+    stored, keep = [], ids.stored_once
+    monkeypatch.setattr(ids, "stored_once", lambda df, label: stored.append(df) or keep(df, label))
+    with star.checked_fact(star.fact_rows(ev, star.songs_dim(cat)), 5) as fact:
+        assert sorted(r.id for r in fact.collect()) == list(range(5, 13))
+    assert len(stored) == 1
+    assert "Repartition" not in stored[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -25,9 +25,8 @@ from tunestar.functions.timeparts import (
     part_weekday,
     part_year,
 )
-from tunestar.operators.ids import assign_dense_ids, dense_ids, range_count
+from tunestar.operators.ids import assign_dense_ids, numbered, range_count
 from tunestar.operators.relational import PLAY_PAGE, filter_plays, latest_rows, match_catalog, one_per_key
-from tunestar.session import shuffle_partitions
 from tunestar.sources import tables
 from tunestar.specs import FACT_COLUMNS, SONGPLAYS
 
@@ -183,22 +182,20 @@ def songplays_fact(events: DataFrame, songs: DataFrame, start_id: int = 0) -> Da
 
 
 @contextmanager
-def placed_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
-    """Fact ``rows`` with dense ids while the block runs, leaving no copy behind.
+def numbered_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
+    """Fact ``rows`` with dense ids, in no set order, while the block runs; no copy is left behind.
 
-    Ids follow the buckets of the stored table, then the artist, then
-    ``FACT_ORDER``.  So the rows already lie as the table places them and can
-    be written without another shuffle.
+    The rows stay where the match with the catalog left them.  Only the write
+    of the table moves them, in pieces small enough to be sorted in memory.
     """
-    bucket = F.pmod(F.hash("artist_id"), F.lit(shuffle_partitions(rows.sparkSession)))
-    with dense_ids(rows, [bucket, "artist_id", *FACT_ORDER], start_id) as fact:
+    with numbered(rows, start_id) as fact:
         yield fact.select("id", *FACT_COLUMNS)
 
 
 @contextmanager
 def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
-    """``placed_fact``, raising BuildError on bad plays."""
-    with placed_fact(rows, start_id) as fact:
+    """``numbered_fact``, raising BuildError on bad plays."""
+    with numbered_fact(rows, start_id) as fact:
         yield _checked(fact)
 
 
@@ -212,13 +209,13 @@ def _checked(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs on (spark, source_dir)
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame, placed: bool = False) -> DataFrame:
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as table ``name`` of a new warehouse, in its declared layout, and read it back."""
     from tunestar.warehouse import Warehouse
 
     wh = Warehouse.scratch(spark)
     wh.create_all()
-    wh.write(name, df, mode="overwrite", placed=placed)
+    wh.write(name, df, mode="overwrite")
     return wh.table(name)
 
 
@@ -262,7 +259,7 @@ def fact_rows_from(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_songplays_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with ids, stored placed by artist and ordered by time, read back."""
     with checked_fact(fact_rows_from(spark, source_dir)) as fact:
-        return _stored(spark, "songplays", fact, placed=True)
+        return _stored(spark, "songplays", fact)
 
 
 def assign_play_ids(spark: SparkSession, source_dir: str, stored_max: int = -1) -> DataFrame:
