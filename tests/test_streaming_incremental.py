@@ -51,6 +51,35 @@ def test_fact_append_equals_batch_fact(spark, events, sf001):
     assert result.select("id").distinct().count() == result.count()
 
 
+def test_stopped_fact_append_is_finished(spark, events, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tunestar-stream-")
+    songs = star.songs_dim(tables.song_catalog(spark, sf001))
+    events.write.parquet(f"{root}/landing")
+    append = log_stream.Warehouse.append_missing
+
+    def stop_half_way(wh, name, df, key, among):
+        append(wh, name, df.where("id % 2 = 0"), key, among)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(log_stream.Warehouse, "append_missing", stop_half_way)
+        with pytest.raises(Exception, match="stopped"):
+            log_stream.append_fact(spark, f"{root}/landing", songs, f"{root}/out")
+    result = log_stream.append_fact(spark, f"{root}/landing", songs, f"{root}/out")
+    want = star.fact_rows(events, songs)
+    assert _rows(result.select(*want.columns)) == _rows(want)
+    assert result.select("id").distinct().count() == result.count()
+
+
+def test_new_rows_are_not_matched_with_no_rows(spark, monkeypatch):
+    written = []
+    wh = log_stream.Warehouse(spark, tempfile.mkdtemp(prefix="tunestar-append-"))
+    wh.create_all()
+    monkeypatch.setattr(wh, "write", lambda name, df, mode: written.append(df))
+    wh.append_missing("users", spark.createDataFrame([(1, "Ann", "Bo", "F", "free")], wh.table("users").schema), "id")
+    assert "Join" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hourly_plays_with_lateness(spark, events):
     root = tempfile.mkdtemp(prefix="tunestar-stream-")
     for landing in _land(events, "log_file", root, waves=4):

@@ -13,7 +13,7 @@ stored results are read, so no result depends on how files fall into batches.
 
 from __future__ import annotations
 
-
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -110,16 +110,25 @@ def append_fact(spark: SparkSession, landing: str, songs: DataFrame, out: str, o
     songplays table of the warehouse at ``out``/warehouse.
 
     Ids are dense within a batch and start at batch_id * 2^32, so they are
-    unique across batches and the same if a batch runs again; a repeated batch
-    adds only the rows that are not there yet.
+    unique across batches.  A batch's numbered plays are stored as a table,
+    which the catalog lists once it is complete, before any is appended.  A
+    repeated batch takes up that table and adds only the ids that are not there
+    yet.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         wh = Warehouse(batch.sparkSession, _join(out, "warehouse"))
         if not wh.exists("songplays"):
             wh.create(SONGPLAYS)
-        with star.checked_fact(star.fact_rows(batch, songs), batch_id << 32) as fact:
-            wh.append_missing("songplays", fact, "id", F.col("id") >= batch_id << 32)
+        prefix = f"numbered_plays_{batch_id}_"
+        left = [t.name for t in wh.spark.catalog.listTables(wh.database, f"{prefix}*")]
+        name = left[0] if left else f"{prefix}{uuid.uuid4().hex[:12]}"
+        if not left:
+            with star.checked_fact(star.fact_rows(batch, songs), batch_id << 32) as fact:
+                fact.write.format("parquet").saveAsTable(wh.qualified(name))
+        wh.append_missing("songplays", wh.table(name), "id", F.col("id") >= batch_id << 32)
+        if not left:  # a stopped run's table stays
+            wh.drop(name)
 
     run(read_landing(spark, landing, EVENT_SCHEMA), handle, _join(out, "_checkpoint"), once)
     return _streamed(spark, out, "songplays")

@@ -11,7 +11,7 @@ results by column position, and stores each table in its declared layout:
   execution splits a hot artist — or the large group of unmatched plays
   with a null artist — over several tasks writing into its one bucket, and
   merges small partitions so small tables do not scatter into many files.
-  Rows that were numbered in the order of the buckets are written as they lie.
+  Rows read from the table's own buckets are written back as they lie.
 * the dimensions are written in the order of their sort key, which keeps
   Parquet min/max statistics tight for data skipping.
 * what a load brings (staging rows, rejected documents, the list of its
@@ -165,7 +165,9 @@ class Warehouse:
         ``among`` can name the only stored rows that may have these keys.
         """
         stored = self.table(name) if among is None else self.table(name).where(among)
-        self.write(name, df.join(stored.select(key), key, "left_anti"), mode="append")
+        if not stored.isEmpty():  # else matching would shuffle all rows for nothing
+            df = df.join(stored.select(key), key, "left_anti")
+        self.write(name, df, mode="append")
 
     def save(self, name: str, df: DataFrame, mode: str = "append") -> None:
         """Write an undeclared table (quarantine, reports) by name."""
