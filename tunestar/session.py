@@ -43,7 +43,7 @@ def stored_once(df: DataFrame, label: str) -> Iterator[DataFrame]:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)

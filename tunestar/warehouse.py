@@ -96,7 +96,7 @@ class Warehouse:
         A catalog that ends with its application forgets its tables but not
         their files.  Those files stay: only their owner can tell their worth.
         """
-        statement = f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet{layout}"
+        statement = f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet OPTIONS (compression 'zstd'){layout}"
         try:
             self.spark.sql(statement)
         except PySparkException as exc:
