@@ -65,7 +65,9 @@ def top_partners(
     """
     items = cut_lineage(items.select(F.col(group).cast("long").alias("group"), F.col(item).alias("item")))
     # Numbers in the order of the items: equal counts are told apart by them.
-    names = assign_dense_ids(items.groupBy("item").agg(F.count("*").alias("groups")), ["item", "groups"], id_col="no")
+    # They are stored, as they are joined three times.
+    counts = items.groupBy("item").agg(F.count("*").alias("groups"))
+    names = cut_lineage(assign_dense_ids(counts, ["item", "groups"], id_col="no"))
     rows = items.count()
     blocks = max(1, math.ceil(math.sqrt(rows / even_rows)), math.ceil(rows / most_rows))
     numbered = cut_lineage(items.join(names, "item").select("group", F.col("no").cast("int").alias("no")))
