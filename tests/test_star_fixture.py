@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
-from tunestar.operators import ids
+from tunestar import pipeline
+from tunestar.operators import ids, texts
 from tunestar.plans import analytics, star
+from tunestar.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +130,25 @@ def test_plays_are_numbered_where_the_match_leaves_them(ev, cat, monkeypatch):
         assert sorted(r.id for r in fact.collect()) == list(range(5, 13))
     assert len(stored) == 1
     assert "Repartition" not in stored[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plays_are_stored_without_moving_their_long_texts(spark, ev, cat, monkeypatch):
+    moved, keep = [], ids.stored_once
+    monkeypatch.setattr(ids, "stored_once", lambda df, label: moved.append(df) or keep(df, label))
+    ev = ev.withColumn("location", F.when(F.col("sessionId") % 2 == 0, F.col("location")))
+    wh = Warehouse.scratch(spark)
+    pipeline.build_table(wh, "songs", ev, cat)
+    pipeline.build_table(wh, "songplays", ev, cat)
+    kinds = dict(moved[0].dtypes)
+    assert kinds["location"] == kinds["user_agent"] == "bigint"
+    want = Counter(tuple(r) for r in star.fact_rows(ev, star.songs_dim(cat)).collect())
+    assert Counter(tuple(r)[1:] for r in wh.table("songplays").collect()) == want
+
+
+@pytest.mark.parametrize("most, kind", [(3, "bigint"), (2, "string")])
+def test_texts_come_back_also_when_there_are_too_many_to_number(spark, most, kind):
+    df = spark.createDataFrame([(1, "a", "b"), (2, None, "a"), (3, "", None), (3, "", None)], "n int, x string, y string")
+    with texts.numbered_texts(df, ["x", "y"], most) as numbers:
+        short = texts.with_numbers(df, ["x", "y"], numbers)
+        assert short.dtypes == [("n", "int"), ("x", kind), ("y", kind)]
+        assert sorted(texts.with_texts(short, ["x", "y"], numbers).collect(), key=str) == sorted(df.collect(), key=str)

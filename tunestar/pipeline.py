@@ -142,8 +142,7 @@ def build_table(wh: Warehouse, name: str, events: DataFrame, catalog: DataFrame,
         start = 0
         if mode == "append" and wh.exists("songplays"):
             start = (wh.table("songplays").agg(F.max("id")).first()[0] if wh.count("songplays") else -1) + 1
-        with star.checked_fact(star.fact_rows(events, wh.table("songs")), start) as fact:
-            wh.write(name, fact, mode=mode)
+        star.store_fact(wh, events, wh.table("songs"), mode, start)
         _record(wh, name)
         return
     else:
@@ -264,8 +263,4 @@ def rerun_star_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_fact_by_artist_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the fact bucketed by artist and sorted by time, then read it back."""
-    wh = Warehouse.scratch(spark)
-    wh.create_all()
-    with star.checked_fact(star.fact_rows_from(spark, source_dir)) as fact:
-        wh.write("songplays", fact, mode="overwrite")
-    return wh.table("songplays")
+    return star.build_songplays_fact(spark, source_dir)

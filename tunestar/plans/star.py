@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,13 @@ from tunestar.functions.timeparts import (
 )
 from tunestar.operators.ids import assign_dense_ids, numbered, range_count
 from tunestar.operators.relational import PLAY_PAGE, filter_plays, latest_rows, match_catalog, one_per_key
+from tunestar.operators.texts import numbered_texts, with_numbers, with_texts
 from tunestar.sources import tables
 from tunestar.specs import FACT_COLUMNS, SONGPLAYS
 
+if TYPE_CHECKING:
+    from tunestar.warehouse import Warehouse
+
 
 class BuildError(RuntimeError):
     """A star table failed its checks; nothing was written for it."""
@@ -199,6 +204,24 @@ def checked_fact(rows: DataFrame, start_id: int = 0) -> Iterator[DataFrame]:
         yield _checked(fact)
 
 
+def store_fact(
+    wh: Warehouse, events: DataFrame, songs: DataFrame, mode: str = "overwrite", start_id: int = 0, check: bool = True
+) -> None:
+    """Write the fact of ``events`` to the songplays table; with ``check``, raise BuildError first on bad plays.
+
+    The plays are shuffled for the match with the catalog and again for their
+    buckets.  Both times numbers stand for the texts that many plays share.
+    """
+    plays = filter_plays(events)
+    with numbered_texts(plays, ["location", "userAgent"]) as texts:
+        short = with_numbers(plays, ["location", "userAgent"], texts)
+        with numbered_fact(fact_rows(short, songs), start_id) as fact:
+            if check:
+                _checked(with_texts(fact, ["location", "user_agent"], texts))
+            placed = wh.layout("songplays", fact)
+            wh.write("songplays", with_texts(placed, ["location", "user_agent"], texts), mode=mode, placed=True)
+
+
 def _checked(fact: DataFrame) -> DataFrame:
     bad = fact_violations(fact)
     if bad:
@@ -258,8 +281,12 @@ def fact_rows_from(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_songplays_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with ids, stored placed by artist and ordered by time, read back."""
-    with checked_fact(fact_rows_from(spark, source_dir)) as fact:
-        return _stored(spark, "songplays", fact)
+    from tunestar.warehouse import Warehouse
+
+    wh = Warehouse.scratch(spark)
+    wh.create_all()
+    store_fact(wh, tables.listen_events(spark, source_dir), songs_dim(tables.song_catalog(spark, source_dir)))
+    return wh.table("songplays")
 
 
 def assign_play_ids(spark: SparkSession, source_dir: str, stored_max: int = -1) -> DataFrame:
